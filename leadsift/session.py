@@ -15,6 +15,7 @@ _lock = threading.Lock()
 _run_roots: dict[str, str] = {}
 _run_names: dict[str, str] = {}
 _written: dict[tuple[str, str], str] = {}
+_calls = 0
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "leadsift") -> SparkSession:
@@ -76,8 +77,16 @@ def data_tag(data_dir: str) -> str:
 
 
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where this run writes table ``name`` derived from ``data_dir``."""
-    return f"{run_folder(spark)}/{data_tag(data_dir)}/{name}"
+    """A new folder of this run for output ``name`` derived from ``data_dir``.
+
+    Every call gets its own folder (a job run twice in one session writes
+    twice), so nothing is ever overwritten or removed.
+    """
+    global _calls
+    with _lock:
+        _calls += 1
+        n = _calls
+    return f"{run_folder(spark)}/{data_tag(data_dir)}/{name}-{n:05d}"
 
 
 def stored(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
