@@ -99,19 +99,20 @@ def _atom_invariants(with_degree: bool) -> Column:
 def structure_keys(graphs: DataFrame) -> DataFrame:
     """mol_key, structure_key: equal for graphs equal up to atom numbering.
 
-    Colours are refined until the partition of atoms stops splitting (at most
-    one round per atom); the key is a SHA-256 of the sorted stable colours.
+    Colours are refined until a round splits no colour class (at most one
+    round per atom); the key is a SHA-256 of the sorted colours of that round.
     """
     init = _atom_invariants(with_degree=False)
     start = F.struct(init.alias("c"), F.size(F.array_distinct(init)).alias("k"), F.lit(False).alias("done"))
 
     def step(acc: Column, _r: Column) -> Column:
+        # The refined colours are kept even on the round that splits nothing: they still
+        # carry one more layer of neighbour and bond-order information, and with them two
+        # graphs get equal keys exactly when colour refinement cannot tell them apart.
         new = _refine(acc.c, F.col("adj"), 1)
         k_new = F.size(F.array_distinct(new))
         return F.when(acc.done, acc).otherwise(
-            F.when(k_new == acc.k, F.struct(acc.c.alias("c"), acc.k.alias("k"), F.lit(True).alias("done"))).otherwise(
-                F.struct(new.alias("c"), k_new.alias("k"), F.lit(False).alias("done"))
-            )
+            F.struct(new.alias("c"), k_new.alias("k"), (k_new == acc.k).alias("done"))
         )
 
     rounds = F.sequence(F.lit(1), F.greatest(F.size("atoms"), F.lit(1)))

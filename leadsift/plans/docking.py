@@ -133,21 +133,23 @@ def hit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_hits(scores, predictions_by_stem(model_scores(spark, data_dir)))
 
 
-HIT_ORDER = [F.col("consensus_score").asc_nulls_last(), F.col("dock_rank").asc_nulls_last(), F.col("ligand").asc()]
+def hit_order() -> list:
+    """Consensus ascending (NULL last), then dock rank, then ligand."""
+    return [F.col("consensus_score").asc_nulls_last(), F.col("dock_rank").asc_nulls_last(), F.col("ligand").asc()]
 
 
 def hit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full consensus hit list (also written sorted by consensus, then dock rank)."""
     hits = hit_table(spark, data_dir)
     out = output_path(spark, data_dir, "hit_ranking")
-    hits.orderBy(*HIT_ORDER).write.mode("errorifexists").parquet(out)
+    hits.orderBy(*hit_order()).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def top_of(hits: DataFrame, n: int) -> DataFrame:
     """The first ``n`` hits with their 1-based position (a top-k: at most n rows reach the window)."""
-    top = hits.orderBy(*HIT_ORDER).limit(n)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*HIT_ORDER)).cast("int"))
+    top = hits.orderBy(*hit_order()).limit(n)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*hit_order())).cast("int"))
 
 
 def top_hits(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:

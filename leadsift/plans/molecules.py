@@ -221,11 +221,11 @@ DESCRIPTORS_SQL = """
 WITH a AS (SELECT DISTINCT * FROM mol_atoms),
 w AS (
   SELECT a.*, CASE element WHEN 'C' THEN 12.011 WHEN 'N' THEN 14.007 WHEN 'O' THEN 15.999 WHEN 'S' THEN 32.06
-                           WHEN 'F' THEN 18.998 WHEN 'Cl' THEN 35.45 WHEN 'Br' THEN 79.904 END AS aw
+                           WHEN 'F' THEN 18.998 WHEN 'Cl' THEN 35.45 WHEN 'Br' THEN 79.904 END::DOUBLE AS aw
   FROM a),
 d AS (
   SELECT mol_key,
-         CASE WHEN count(*) FILTER (WHERE aw IS NULL) > 0 THEN NULL ELSE sum(aw + h_count * 1.008) END AS mw,
+         CASE WHEN count(*) FILTER (WHERE aw IS NULL) > 0 THEN NULL ELSE sum(aw + h_count * 1.008::DOUBLE) END AS mw,
          count(*)::INT AS heavy_atoms,
          count(*) FILTER (WHERE element IN ('N', 'O'))::INT AS n_acceptors,
          coalesce(sum(h_count) FILTER (WHERE element IN ('N', 'O')), 0)::INT AS n_donors
