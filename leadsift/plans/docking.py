@@ -199,3 +199,31 @@ def dock_vs_potency(spark: SparkSession, data_dir: str, n: int = CORRELATION_TOP
         F.when(ok, F.col("slope")).alias("slope"),
         F.when(ok, F.col("intercept")).alias("intercept"),
     )
+
+
+# Reference SQL (DuckDB) for the docking-file jobs.
+_NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
+
+DOCKING_SCORES_SQL = r"""
+WITH p AS (SELECT path, line_no, text FROM pose_lines WHERE ends_with(path, '_out.pdbqt')),
+f AS (SELECT path, arg_min(text, line_no) FILTER (WHERE contains(text, 'REMARK VINA RESULT:')) AS first FROM p GROUP BY path),
+g AS (SELECT path, left(path, length(path) - 10) AS ligand, first FROM f)
+SELECT path, ligand, regexp_extract(ligand, '([^/]*)$', 1) AS name,
+       TRY_CAST(NULLIF(regexp_extract(first, 'REMARK VINA RESULT:\s*(""" + _NUM + r""")', 1), '') AS DOUBLE)
+         AS affinity_kcal_per_mol
+FROM g
+"""
+
+DOCKING_MODES_SQL = r"""
+WITH l AS (SELECT path, line_no, text FROM pose_lines WHERE ends_with(path, '.log')),
+s AS (SELECT path, min(line_no) AS sep FROM l WHERE contains(text, '-----+') GROUP BY path),
+m AS (SELECT left(l.path, length(l.path) - 4) AS ligand, text FROM l JOIN s ON l.path = s.path
+      WHERE l.line_no > s.sep
+        AND regexp_full_match(text, '\s*([0-9]+)\s+(""" + _NUM + r""")\s+(""" + _NUM + r""")\s+(""" + _NUM + r""")\s*'))
+SELECT ligand,
+       regexp_extract(text, '^\s*([0-9]+)', 1)::INT AS mode,
+       string_split_regex(trim(text, ' \t'), '\s+')[2]::DOUBLE AS affinity,
+       string_split_regex(trim(text, ' \t'), '\s+')[3]::DOUBLE AS rmsd_lb,
+       string_split_regex(trim(text, ' \t'), '\s+')[4]::DOUBLE AS rmsd_ub
+FROM m
+"""

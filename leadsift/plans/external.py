@@ -153,3 +153,15 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     ).scalar()
     return s.select("ext_id", "pic50", "pred_pic50", lims.getField("lo").alias("lim_low"), lims.getField("hi").alias("lim_high"))
+
+
+# Reference SQL (DuckDB) for potency from value and unit.
+POTENCY_FROM_UNITS_SQL = """
+WITH p AS (
+  SELECT ext_id, standard_value, standard_units,
+         CASE WHEN standard_value IS NULL OR isnan(standard_value) OR standard_value <= 0 THEN NULL
+              WHEN lower(standard_units) IN ('nm', 'nanomolar') THEN 9 - log10(standard_value)
+              WHEN lower(standard_units) IN ('um', 'micromolar') THEN 6 - log10(standard_value) END AS pic50
+  FROM external_activities)
+SELECT *, coalesce(pic50 >= 6, false)::INT AS is_active FROM p
+"""
