@@ -324,11 +324,13 @@ def gradient_boosting_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adaboost_training(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
-    """SAMME boosting of up to 100 stumps; metrics of the saved test predictions."""
-    train, test = split_features(spark, data_dir)
-    ens = boost_stumps(train.select("label", "features"), rounds=rounds)
-    p = ens.score(test).select("activity_id", F.col("label").cast("int").alias("label"), "prob_active")
-    preds = _test_predictions(spark, data_dir, "adaboost_test", p.withColumn("pred", (F.col("prob_active") >= 0.5).cast("int")))
+    """SAMME boosting of up to 100 stumps on fingerprint bits; metrics of the saved test predictions."""
+    h = with_bits(holdout_table(spark, data_dir), spark, data_dir).withColumn("label", (F.col("class") == "active").cast("int"))
+    train, test = h.where(~F.col("is_test")), h.where(F.col("is_test"))
+    ens = boost_stumps(train.select("label", "bits"), rounds=rounds)
+    ens.table(spark).write.mode("errorifexists").parquet(_model_path(spark, data_dir, "adaboost"))
+    p = ens.score(test.select("activity_id", "label", "bits")).select("activity_id", "label", "prob_active", "pred")
+    preds = _test_predictions(spark, data_dir, "adaboost_test", p)
     s = binary_summary(preds, "label", "prob_active", "pred")
     n_train = train.agg(F.count(F.lit(1))).scalar()
     return s.select(
