@@ -71,6 +71,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
 
 
+def written(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` once as Parquet below the run folder and read it back.
+
+    Used between rounds of iterative jobs: the plan runs once (a
+    ``checkpoint()`` runs it twice unless cached), the result lives on
+    shared storage, and the next round starts from a short lineage.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark)}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def data_tag(data_dir: str) -> str:
     """Short stable tag of an input folder, used to keep outputs of inputs apart."""
     return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]

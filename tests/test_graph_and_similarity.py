@@ -115,3 +115,51 @@ def test_knn_dense_matches_brute_force(spark):
     for pid, v in pts:
         d = sorted((math.dist(v, ov), oid) for oid, ov in pts if oid != pid)[:5]
         assert [nb for _, nb in sorted(got[pid])] == [oid for _, oid in d]
+
+
+def _clustered_sets(rnd, n, offset, universe=90):
+    """Sets around a few centres (near copies), plus common bits most sets hold."""
+    centres = [set(rnd.sample(range(universe), 25)) for _ in range(4)]
+    out = []
+    for i in range(n):
+        s = set(centres[i % 4]) if rnd.random() < 0.7 else set(rnd.sample(range(universe), rnd.randint(1, 30)))
+        s = {b for b in s if rnd.random() < 0.85} | set(rnd.sample(range(universe), rnd.randint(0, 4))) | {0, 1}
+        out.append((offset + i, sorted(s)))
+    return out
+
+
+def test_nearest_tanimoto_every_round(spark):
+    rnd = random.Random(21)
+    q = _clustered_sets(rnd, 70, 0) + [(500, []), (501, [200, 201])]
+    r = _clustered_sets(rnd, 90, 1000)
+    r += [(2000, list(r[0][1])), (1999, list(r[0][1]))]  # exact copies tie; the smaller key wins
+    qd = spark.createDataFrame(q, "qid long, bits array<int>")
+    rd = spark.createDataFrame(r, "rid long, bits array<int>")
+    got = {x.qid: (x.max_similarity, x.nn_rid) for x in nearest_tanimoto(qd, "qid", rd, "rid").collect()}
+    assert len(got) == len(q)
+    for qid, qb in q:
+        best = max((_tanimoto(qb, rb), -rid) for rid, rb in r)
+        assert math.isclose(got[qid][0], best[0]) and got[qid][1] == -best[1], qid
+
+
+def test_knn_bits_queries_against_references(spark):
+    rnd = random.Random(5)
+    q = _clustered_sets(rnd, 40, 0) + [(900, [])]
+    r = _clustered_sets(rnd, 60, 1000) + [(1500, []), (1501, [3])]
+    qd = spark.createDataFrame(q, "id long, bits array<int>")
+    rd = spark.createDataFrame(r, "rid long, bits array<int>")
+    got = {}
+    for x in knn_bits(qd, "id", rd, "rid", 7).collect():
+        got.setdefault(x.id, []).append((x.rank, x.neighbour, x.distance))
+    for pid, b in q:
+        d = sorted((len(set(b) ^ set(ob)), oid) for oid, ob in r)[:7]
+        mine = sorted(got[pid])
+        assert [nb for _, nb, _ in mine] == [oid for _, oid in d], pid
+        assert all(math.isclose(dist, math.sqrt(e)) for (_, _, dist), (e, _) in zip(mine, d))
+
+
+def test_knn_bits_fewer_references_than_k(spark):
+    q = spark.createDataFrame([(1, [1, 2]), (2, [])], "id long, bits array<int>")
+    r = spark.createDataFrame([(10, [2]), (11, [5, 6, 7])], "rid long, bits array<int>")
+    got = sorted((x.id, x.rank, x.neighbour) for x in knn_bits(q, "id", r, "rid", 7).collect())
+    assert got == [(1, 1, 10), (1, 2, 11), (2, 1, 10), (2, 2, 11)]
