@@ -163,3 +163,19 @@ def test_knn_bits_fewer_references_than_k(spark):
     r = spark.createDataFrame([(10, [2]), (11, [5, 6, 7])], "rid long, bits array<int>")
     got = sorted((x.id, x.rank, x.neighbour) for x in knn_bits(q, "id", r, "rid", 7).collect())
     assert got == [(1, 1, 10), (1, 2, 11), (2, 1, 10), (2, 2, 11)]
+
+
+def test_knn_bits_long_sets_use_short_prefixes(spark):
+    rnd = random.Random(11)
+    centres = [set(rnd.sample(range(400), 80)) for _ in range(3)]
+    pts = []
+    for i in range(45):
+        s = {b for b in centres[i % 3] if rnd.random() < 0.8} | set(rnd.sample(range(400), rnd.randint(0, 30)))
+        pts.append((i, sorted(s)))
+    df = spark.createDataFrame(pts, "id long, bits array<int>")
+    got = {}
+    for x in knn_bits(df, "id", df, "id", 5, exclude_self=True).collect():
+        got.setdefault(x.id, []).append((x.rank, x.neighbour))
+    for pid, b in pts:
+        d = sorted((len(set(b) ^ set(ob)), oid) for oid, ob in pts if oid != pid)[:5]
+        assert [nb for _, nb in sorted(got[pid])] == [oid for _, oid in d], pid
