@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadsift.functions.potency import ic50_nm_from_pic50, strip_outer
@@ -12,6 +12,7 @@ from leadsift.operators.dedup import keep_best
 from leadsift.operators.rank import prefix_sums
 from leadsift.operators.stats import quantiles_wide
 from leadsift.plans.external import CLASSIFIER_RUN, REGRESSOR_RUN
+from leadsift.session import written
 from leadsift.sources.tables import library_lines, model_scores
 
 
@@ -50,56 +51,92 @@ def library_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# A stem that reads as another stem plus '_<k>' (k as the counter writes it: no leading zero).
+_SUFFIXED = r"^(.+)_([1-9][0-9]{0,17})$"
+
+
 def _claim_names(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential naming inside one name family (rows already in input order)."""
+    """The sequential naming rule over the rows of one family that can meet a conflict.
+
+    Rows come with their position ``idx`` among the rows of their stem. Rows
+    of a stem left out between two given rows took the next candidates in
+    turn without meeting a taken name, so the counter just advances past them.
+    ``k`` is 0 for a row named by its bare stem, else the suffix it got.
+    """
     pdf = pdf.sort_values(["file_name", "line_no"], kind="stable")
     used: set[str] = set()
     nxt: dict[str, int] = {}
-    names = []
-    for stem in pdf["stem"]:
-        base = stem
-        k = nxt.get(stem, 1)
-        if base in used:
-            base = f"{stem}_{k}"
-            while base in used:
+    last: dict[str, int] = {}
+    names, ks = [], []
+    for stem, idx in zip(pdf["stem"], pdf["idx"]):
+        k = nxt.get(stem, 1) + max(int(idx) - last.get(stem, -1) - 1, 0)
+        if stem not in used:
+            name, got = stem, 0
+        else:
+            while f"{stem}_{k}" in used:
                 k += 1
-                base = f"{stem}_{k}"
+            name, got = f"{stem}_{k}", k
             k += 1
-        nxt[stem] = k
-        used.add(base)
-        names.append(base)
-    out = pdf[["file_name", "line_no", "id", "stem"]].copy()
+        nxt[stem], last[stem] = k, int(idx)
+        used.add(name)
+        names.append(name)
+        ks.append(got)
+    out = pdf[["file_name", "line_no", "id", "stem", "idx"]].copy()
     out["name"] = names
+    out["k"] = ks
     return out
 
 
+def _suffixed(stem: Column, k: Column) -> Column:
+    return F.when(k == 0, stem).otherwise(F.concat_ws("_", stem, k.cast("string")))
+
+
 def unique_names(rows: DataFrame) -> DataFrame:
     """Add ``stem`` (file-safe id) and ``name`` (unique over all rows, in (file_name, line_no) order).
 
     The first row of a stem gets the stem, later rows stem_1, stem_2, ...,
-    skipping names an earlier row already holds. Two stems can only compete
-    for a name when one is the other plus '_<number>', so rows are split into
-    families by the stem without trailing '_<number>' parts. A family with a
-    single stem (nearly all, including very frequent ids) is named by row
-    position along (file_name, line_no), computed across range partitions.
-    Families with several stems are named by the sequential rule inside one
-    group each.
+    skipping names an earlier row already holds. Every row gets its position
+    ``idx`` among the rows of its stem (running counts across range
+    partitions, so a very frequent id is spread over many tasks). Without
+    conflicts row idx is named stem_idx. Candidates of two different stems
+    never coincide; a conflict needs a literal stem t = s_k next to stem s.
+    Only the rows of s that can reach candidate k (idx in [k - c - 1, k],
+    c = conflicts of s below k) and the first row of each stem are named by
+    the sequential rule, grouped by family (the stem without trailing
+    '_<number>' parts); that group holds a few rows per conflict, however
+    many rows the family has. Every other row continues from the nearest
+    sequentially named row of its stem before it.
     """
     s = rows.withColumn("stem", file_safe_stem("id")).withColumn("_family", F.regexp_replace("stem", r"(_[0-9]+)+$", ""))
-    fam = s.groupBy("_family").agg(F.count_distinct("stem").alias("_stems"))
-    s = s.join(fam, "_family")
-    single = s.where(F.col("_stems") == 1)
-    pos = prefix_sums(single, [F.col("file_name").asc(), F.col("line_no").asc()], {"_one": F.lit(1)}, ["stem"])
-    k = F.col("_one_before")
-    named_single = pos.select(
-        "file_name", "line_no", "id", "stem",
-        F.when(k == 0, F.col("stem")).otherwise(F.concat_ws("_", F.col("stem"), k.cast("string"))).alias("name"),
+    pos = prefix_sums(s, [F.col("file_name").asc(), F.col("line_no").asc()], {"_one": F.lit(1)}, ["stem"])
+    pos = pos.select("file_name", "line_no", "id", "stem", "_family", F.col("_one_before").cast("long").alias("idx"))
+    stems = pos.select("_family", "stem").distinct()
+    lits = stems.where(F.col("stem").rlike(_SUFFIXED)).select(
+        "_family",
+        F.regexp_extract("stem", _SUFFIXED, 1).alias("base"),
+        F.regexp_extract("stem", _SUFFIXED, 2).cast("long").alias("k"),
+    )
+    conflicts = lits.join(stems.select("_family", F.col("stem").alias("base")), ["_family", "base"])
+    below = Window.partitionBy("_family", "base").orderBy("k")
+    windows = conflicts.select(
+        "_family", F.col("base").alias("stem"), (F.col("k") - (F.row_number().over(below) - 1) - 1).alias("lo"), F.col("k").alias("hi")
     )
-    multi = s.where(F.col("_stems") > 1).select("file_name", "line_no", "id", "stem", "_family")
-    named_multi = multi.groupBy("_family").applyInPandas(
-        lambda pdf: _claim_names(pdf), "file_name string, line_no int, id string, stem string, name string"
+    in_window = (pos["_family"] == windows["_family"]) & (pos["stem"] == windows["stem"]) & pos["idx"].between(windows["lo"], windows["hi"])
+    hot_families = conflicts.select("_family").distinct()
+    fam_rows = pos.join(hot_families, "_family", "left_semi")
+    sent = fam_rows.where(F.col("idx") == 0).unionByName(fam_rows.where(F.col("idx") > 0).join(windows, in_window, "left_semi"))
+    named = sent.groupBy("_family").applyInPandas(
+        _claim_names, "file_name string, line_no int, id string, stem string, idx long, name string, k long"
     )
-    return named_single.unionByName(named_multi)
+    named = written(named, "claimed-names")
+    anchors = named.groupBy("stem").agg(F.sort_array(F.collect_list(F.struct("idx", "k"))).alias("_anchors"))
+    rest = pos.join(
+        named.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"
+    ).join(anchors, "stem", "left")
+    a = F.element_at(F.filter("_anchors", lambda x: x["idx"] < F.col("idx")), -1)
+    k = F.when(F.col("_anchors").isNull(), F.col("idx")).otherwise(a["k"] + F.col("idx") - a["idx"])
+    named_rest = rest.select("file_name", "line_no", "id", "stem", _suffixed(F.col("stem"), k).alias("name"))
+    return named_rest.unionByName(named.select("file_name", "line_no", "id", "stem", "name"))
 
 
 def ligand_unique_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import unicodedata
 
 from pyspark.sql import functions as F
@@ -95,3 +96,24 @@ def test_consensus_ranks(spark):
     assert h["l3"].cls_rank is None and h["l2"].consensus_score is None
     assert math.isclose(h["l1"].consensus_score, 0.6 * 1 + 0.2 * 1 + 0.2 * 1)
     assert math.isclose(h["l4"].consensus_score, 0.6 * 2 + 0.2 * 1 + 0.2 * 2)
+
+
+def test_unique_names_hot_stem_with_conflicts(spark):
+    # Made-up ids: one id on most rows, literal ids equal to its suffixed forms at scattered
+    # counters, chains (a_1_1), a leading-zero suffix and two files.
+    rnd = random.Random(13)
+    ids = []
+    for i in range(3000):
+        r = rnd.random()
+        if r < 0.8:
+            ids.append("hot")
+        elif r < 0.86:
+            ids.append(f"hot_{rnd.choice([1, 2, 3, 50, 51, 700, 2000, 5000])}")
+        elif r < 0.9:
+            ids.append(rnd.choice(["hot_1_1", "hot_2_1", "hot_007", "a", "a_1", "a_1_1"]))
+        else:
+            ids.append(f"id{rnd.randint(0, 300)}")
+    rows = [("f1.smi" if i < 1700 else "f2.smi", i if i < 1700 else i - 1700, v) for i, v in enumerate(ids)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, id string")
+    got = {(r.file_name, r.line_no): r.name for r in unique_names(df).collect()}
+    assert [got[(f, n)] for f, n, _ in rows] == _sequential(ids)
