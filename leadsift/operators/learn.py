@@ -13,9 +13,22 @@ from leadsift.session import ensure_checkpoint_dir
 
 
 def bits_to_dense(bits: str | Column, n_bits: int = FINGERPRINT_BITS) -> Column:
-    """0/1 doubles of length n_bits from a sorted on-bit array (NULL counts as empty)."""
-    b = F.coalesce(F.col(bits) if isinstance(bits, str) else bits, F.array().cast("array<int>"))
-    return F.transform(F.sequence(F.lit(0), F.lit(n_bits - 1)), lambda i: F.array_contains(b, i).cast("double"))
+    """0/1 doubles of length n_bits from an on-bit array (NULL counts as empty).
+
+    Built in one pass over the sorted bits: a run of zeros before each on-bit,
+    then the trailing zeros, so the cost is n_bits + |bits| per row rather
+    than a membership test per position.
+    """
+    raw = F.coalesce(F.col(bits) if isinstance(bits, str) else bits, F.array().cast("array<int>"))
+    b = F.array_sort(F.array_distinct(F.filter(raw, lambda x: (x >= 0) & (x < n_bits))))
+    runs = F.transform(
+        b,
+        lambda x, j: F.concat(
+            F.array_repeat(F.lit(0.0), x - F.when(j == 0, F.lit(-1)).otherwise(F.element_at(b, j)) - 1), F.array(F.lit(1.0))
+        ),
+    )
+    last = F.coalesce(F.array_max(b), F.lit(-1))
+    return F.concat(F.flatten(runs), F.array_repeat(F.lit(0.0), F.lit(n_bits - 1) - last))
 
 
 def features_from_bits(bits: str | Column, n_bits: int = FINGERPRINT_BITS) -> Column:

@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsift.functions.potency import threshold_class
-from leadsift.operators.learn import boost_stumps, features_from_bits, max_probability, positive_probability
+from leadsift.operators.learn import bits_to_dense, boost_stumps, features_from_bits, max_probability, positive_probability
 from leadsift.operators.metrics import binary_summary, confusion_counts, count_metrics, ranking_metrics, regression_summary
 from leadsift.operators.rank import prefix_sums
 from leadsift.operators.similarity import knn_bits
 from leadsift.operators.split import balanced_weights, exact_share_split, seeded_hash
 from leadsift.plans.library import library_read
 from leadsift.plans.molecules import dedup_table, fingerprint_table, label_collapse, molecule_descriptors, smiles_lookup
-from leadsift.session import output_path, remember, remembered, stored
+from leadsift.session import output_path, remember, remembered, stored, written
 
 HOLDOUT_SEED = 1337
 SPLIT_SEED = 42
@@ -39,6 +39,8 @@ TEST_SHARE = 0.2
 CLASSIFIER_TREES = 500
 REGRESSOR_TREES = 400
 FOREST_DEPTH = 12
+# Node statistics memory per pass of forest training: more nodes per pass, fewer passes over the rows.
+FOREST_MEMORY_MB = 1024
 SMOTE_NEIGHBOURS = 5
 KNN_NEIGHBOURS = 7
 
@@ -135,7 +137,7 @@ def smote_rows(train: DataFrame, seed: int = MODEL_SEED, k: int = SMOTE_NEIGHBOU
     counts = {r["class"]: r["n"] for r in train.groupBy("class").agg(F.count(F.lit(1)).alias("n")).collect()}
     base = train.select(
         F.col("activity_id").cast("string").alias("row_id"), "class", F.lit(False).alias("synthetic"),
-        F.transform(F.sequence(F.lit(0), F.lit(2047)), lambda i: F.array_contains("bits", i).cast("double")).alias("features"),
+        bits_to_dense("bits").alias("features"),
     )
     if len(counts) < 2:
         return base
@@ -161,11 +163,8 @@ def smote_rows(train: DataFrame, seed: int = MODEL_SEED, k: int = SMOTE_NEIGHBOU
         mrows.select(F.col("activity_id").alias("neighbour"), F.col("bits").alias("t_bits")), "neighbour"
     )
     syn = syn.join(nbr, ["activity_id", "rank"], "left")
-    s_vec = F.transform(F.sequence(F.lit(0), F.lit(2047)), lambda i: F.array_contains("bits", i).cast("double"))
-    t_vec = F.transform(
-        F.sequence(F.lit(0), F.lit(2047)),
-        lambda i: F.array_contains(F.coalesce("t_bits", "bits"), i).cast("double"),
-    )
+    s_vec = bits_to_dense("bits")
+    t_vec = bits_to_dense(F.coalesce("t_bits", "bits"))
     feats = F.zip_with(s_vec, t_vec, lambda a, b: a + F.col("u") * (b - a))
     synth = syn.select(
         F.concat(F.lit("syn_"), F.col("j").cast("string")).alias("row_id"),
@@ -205,22 +204,34 @@ def scored(model, test: DataFrame) -> DataFrame:
     )
 
 
+_loaded: dict[str, object] = {}
+
+
+def _load(cls, path: str):
+    """A saved model, read once per process (the path names one write and never changes)."""
+    if path not in _loaded:
+        _loaded[path] = cls.load(path)
+    return _loaded[path]
+
+
 def classifier(spark: SparkSession, data_dir: str) -> RandomForestClassificationModel:
     """The saved forest classifier (trained on the train split with oversampling), fitted on first use."""
     path = remembered(spark, data_dir, "classifier_model")
     if path is None:
         _train_classifier(spark, data_dir)
         path = remembered(spark, data_dir, "classifier_model")
-    return RandomForestClassificationModel.load(path)
+    return _load(RandomForestClassificationModel, path)
 
 
 def _train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train = with_bits(train_rows(spark, data_dir), spark, data_dir)
-    balanced = smote_rows(train).select(
+    # The forest reads its input several times (metadata, split candidates, binning): write it once.
+    balanced = written(smote_rows(train).select(
         (F.col("class") == "active").cast("double").alias("label"), array_to_vector("features").alias("features")
-    )
+    ), "oversampled-train")
     rf = RandomForestClassifier(
-        numTrees=CLASSIFIER_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=MODEL_SEED, labelCol="label"
+        numTrees=CLASSIFIER_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=MODEL_SEED, labelCol="label",
+        maxMemoryInMB=FOREST_MEMORY_MB,
     )
     model = rf.fit(balanced)
     path = _model_path(spark, data_dir, "classifier")
@@ -406,13 +417,16 @@ def regressor(spark: SparkSession, data_dir: str) -> RandomForestRegressionModel
     if path is None:
         _train_regressor(spark, data_dir)
         path = remembered(spark, data_dir, "regressor_model")
-    return RandomForestRegressionModel.load(path)
+    return _load(RandomForestRegressionModel, path)
 
 
 def _train_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     r = with_bits(random_table(spark, data_dir), spark, data_dir).withColumn("features", features_from_bits("bits"))
     train, test = r.where(~F.col("is_test")), r.where(F.col("is_test"))
-    rf = RandomForestRegressor(numTrees=REGRESSOR_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="onethird", seed=MODEL_SEED, labelCol="pic50")
+    rf = RandomForestRegressor(
+        numTrees=REGRESSOR_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="onethird", seed=MODEL_SEED, labelCol="pic50",
+        maxMemoryInMB=FOREST_MEMORY_MB,
+    )
     model = rf.fit(train)
     path = _model_path(spark, data_dir, "regressor")
     model.write().save(path)

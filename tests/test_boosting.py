@@ -79,3 +79,17 @@ def test_boosting_stops_on_perfect_stump(spark):
     df = spark.createDataFrame(rows, "label int, bits array<int>")
     ens = boost_stumps(df, rounds=10)
     assert ens.stumps == [(0, 0, 1)] and ens.alphas == [1.0]
+
+
+def test_bits_to_dense_matches_membership(spark):
+    from pyspark.sql import functions as F
+
+    from leadsift.operators.learn import bits_to_dense
+
+    rows = [(0, [3, 1, 7]), (1, []), (2, None), (3, [0, 9]), (4, [5, 5, 2]), (5, [-1, 4, 12])]
+    df = spark.createDataFrame(rows, "id int, bits array<int>")
+    got = {r.id: r.v for r in df.select("id", bits_to_dense("bits", 10).alias("v")).collect()}
+    for i, bits in rows:
+        on = {b for b in (bits or []) if 0 <= b < 10}
+        assert got[i] == [1.0 if j in on else 0.0 for j in range(10)]
+    assert df.select(F.size(bits_to_dense("bits", 2048))).distinct().collect()[0][0] == 2048
