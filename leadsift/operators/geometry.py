@@ -30,6 +30,20 @@ def _cell(prefix: str, size: float) -> list[Column]:
     return [F.floor(F.col(f"{prefix}{c}") / F.lit(size)).cast("long").alias(f"_c{c}") for c in "xyz"]
 
 
+# Largest side (rows) that the joins here broadcast; a larger side is shuffled by key instead.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows (counted), else unchanged.
+
+    The count reads only the small side (receptor atoms, irons of the
+    receptor structures), whose size follows the number of structures.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def within(
     left: DataFrame, right: DataFrame, cutoff: float, keys: list[str] | None = None, broadcast_left: bool = False
 ) -> DataFrame:
@@ -47,7 +61,7 @@ def within(
         *[c for c in right.columns],
         *[(F.col(f"_c{c}") + F.col(f"_o.{o}")).alias(f"_c{c}") for c, o in zip("xyz", "ijk")],
     )
-    side = F.broadcast(lc) if broadcast_left else lc
+    side = broadcast_if_small(lc) if broadcast_left else lc
     j = side.join(rc, [*keys, "_cx", "_cy", "_cz"])
     d = distance("l_", "r_")
     return j.withColumn("distance", d).where(F.col("distance") <= cutoff).drop("_cx", "_cy", "_cz")
