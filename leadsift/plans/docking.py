@@ -227,3 +227,18 @@ SELECT ligand,
        string_split_regex(trim(text, ' \t'), '\s+')[4]::DOUBLE AS rmsd_ub
 FROM m
 """
+
+DOCKING_MODE_SUMMARY_SQL = r"""
+WITH modes AS (""" + DOCKING_MODES_SQL + r"""),
+scores AS (""" + DOCKING_SCORES_SQL + r"""),
+logs AS (SELECT DISTINCT left(path, length(path) - 4) AS ligand FROM pose_lines WHERE ends_with(path, '.log')),
+ms AS (SELECT ligand, count(*) AS n_modes, min(mode) AS first_mode, arg_min(affinity, mode) AS first_aff,
+              max(affinity) AS worst_affinity FROM modes GROUP BY ligand),
+l AS (SELECT logs.ligand, coalesce(ms.n_modes, 0) AS n_modes,
+             CASE WHEN ms.first_mode = 1 THEN ms.first_aff END AS best_affinity, ms.worst_affinity
+      FROM logs LEFT JOIN ms ON logs.ligand = ms.ligand)
+SELECT coalesce(l.ligand, s.ligand) AS ligand, coalesce(l.n_modes, 0)::BIGINT AS n_modes, l.best_affinity, l.worst_affinity,
+       s.affinity_kcal_per_mol AS pose_affinity,
+       coalesce(abs(l.best_affinity - s.affinity_kcal_per_mol) < 0.001, false) AS agrees
+FROM l FULL JOIN scores s ON l.ligand = s.ligand
+"""

@@ -16,6 +16,7 @@ from tests.conftest import assert_same_as_sql
         (library.predicted_active_summary, library.PREDICTED_ACTIVE_SQL),
         (docking.docking_scores, docking.DOCKING_SCORES_SQL),
         (docking.docking_modes, docking.DOCKING_MODES_SQL),
+        (docking.docking_mode_summary, docking.DOCKING_MODE_SUMMARY_SQL),
         (receptor.receptor_atoms, receptor.RECEPTOR_ATOMS_SQL),
         (receptor.protein_only, receptor.PROTEIN_ATOMS_SQL),
         (receptor.pocket_center, receptor.POCKET_CENTER_SQL),
