@@ -236,6 +236,7 @@ def _train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = rf.fit(balanced)
     path = _model_path(spark, data_dir, "classifier")
     model.write().save(path)
+    _loaded[path] = model
     remember(spark, data_dir, "classifier_model", path)
     _, test = split_features(spark, data_dir)
     preds = _test_predictions(spark, data_dir, "classifier_test", scored(model, test))
@@ -422,7 +423,8 @@ def regressor(spark: SparkSession, data_dir: str) -> RandomForestRegressionModel
 
 def _train_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     r = with_bits(random_table(spark, data_dir), spark, data_dir).withColumn("features", features_from_bits("bits"))
-    train, test = r.where(~F.col("is_test")), r.where(F.col("is_test"))
+    # The forest reads its input several times: write the train rows once.
+    train, test = written(r.where(~F.col("is_test")), "regressor-train"), r.where(F.col("is_test"))
     rf = RandomForestRegressor(
         numTrees=REGRESSOR_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="onethird", seed=MODEL_SEED, labelCol="pic50",
         maxMemoryInMB=FOREST_MEMORY_MB,
@@ -430,6 +432,7 @@ def _train_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     model = rf.fit(train)
     path = _model_path(spark, data_dir, "regressor")
     model.write().save(path)
+    _loaded[path] = model
     remember(spark, data_dir, "regressor_model", path)
     preds = model.transform(test).select("activity_id", "pic50", F.col("prediction").alias("pred_pic50"))
     preds = _test_predictions(spark, data_dir, "regressor_test", preds)
