@@ -39,8 +39,9 @@ TEST_SHARE = 0.2
 CLASSIFIER_TREES = 500
 REGRESSOR_TREES = 400
 FOREST_DEPTH = 12
-# Node statistics memory per pass of forest training: more nodes per pass, fewer passes over the rows.
-FOREST_MEMORY_MB = 1024
+# Node statistics memory per task and pass of forest training. Every concurrent task holds this much;
+# larger values cut passes on an idle machine but slowed training under memory pressure.
+FOREST_MEMORY_MB = 256
 SMOTE_NEIGHBOURS = 5
 KNN_NEIGHBOURS = 7
 
