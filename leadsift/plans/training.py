@@ -30,7 +30,7 @@ from leadsift.operators.similarity import knn_bits
 from leadsift.operators.split import balanced_weights, exact_share_split, seeded_hash
 from leadsift.plans.library import library_read
 from leadsift.plans.molecules import dedup_table, fingerprint_table, label_collapse, molecule_descriptors, smiles_lookup
-from leadsift.session import output_path, remember, remembered, stored, written
+from leadsift.session import ensure_checkpoint_dir, output_path, remember, remembered, stored, written
 
 HOLDOUT_SEED = 1337
 SPLIT_SEED = 42
@@ -46,6 +46,18 @@ SMOTE_NEIGHBOURS = 5
 KNN_NEIGHBOURS = 7
 
 
+def forest_settings(spark: SparkSession) -> dict:
+    """Settings of the large single forests (classifier, regressor, randomised trees).
+
+    Node ids are kept per row and tree between passes instead of walking
+    every growing tree again (faster for hundreds of trees); Spark
+    checkpoints that table every 10 passes into the checkpoint folder,
+    which keeps its lineage short if an executor is lost.
+    """
+    ensure_checkpoint_dir(spark)
+    return {"maxMemoryInMB": FOREST_MEMORY_MB, "cacheNodeIds": True, "checkpointInterval": 10}
+
+
 # ---------------------------------------------------------------- splits
 
 def holdout_table(spark: SparkSession, data_dir: str, seed: int = HOLDOUT_SEED) -> DataFrame:
@@ -232,7 +244,7 @@ def _train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     ), "oversampled-train")
     rf = RandomForestClassifier(
         numTrees=CLASSIFIER_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=MODEL_SEED, labelCol="label",
-        maxMemoryInMB=FOREST_MEMORY_MB,
+        **forest_settings(spark),
     )
     model = rf.fit(balanced)
     path = _model_path(spark, data_dir, "classifier")
@@ -326,7 +338,7 @@ def extra_trees_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """120 randomised trees of depth at most 8, each on all train rows (no bootstrap)."""
     rf = RandomForestClassifier(
         numTrees=120, maxDepth=8, bootstrap=False, subsamplingRate=1.0, featureSubsetStrategy="sqrt", seed=MODEL_SEED,
-        labelCol="label",
+        labelCol="label", **forest_settings(spark),
     )
     return _fit_and_report(spark, data_dir, "extra_trees", rf)
 
@@ -376,6 +388,7 @@ def model_grid_search(spark: SparkSession, data_dir: str, folds: int = 10) -> Da
     train, _ = split_features(spark, data_dir)
     pos = prefix_sums(train.withColumn("_h", seeded_hash("activity_id", MODEL_SEED)), [F.col("_h").asc(), F.col("activity_id").asc()], {"_one": F.lit(1)})
     data = pos.select("label", "features", F.pmod(F.col("_one_before"), F.lit(folds)).cast("int").alias("fold"))
+    # Plain settings: 90 small fits, for which caching and checkpointing node ids costs more than it saves.
     rf = RandomForestClassifier(featureSubsetStrategy="sqrt", seed=MODEL_SEED, labelCol="label")
     grid = ParamGridBuilder().addGrid(rf.numTrees, [100, 300, 500]).addGrid(rf.maxDepth, [5, 10, 20]).build()
     cv = CrossValidator(
@@ -428,7 +441,7 @@ def _train_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = written(r.where(~F.col("is_test")), "regressor-train"), r.where(F.col("is_test"))
     rf = RandomForestRegressor(
         numTrees=REGRESSOR_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="onethird", seed=MODEL_SEED, labelCol="pic50",
-        maxMemoryInMB=FOREST_MEMORY_MB,
+        **forest_settings(spark),
     )
     model = rf.fit(train)
     path = _model_path(spark, data_dir, "regressor")
