@@ -109,7 +109,7 @@ def fertility(docs: DataFrame, model_file: str) -> DataFrame:
     measures = written(docs.select("doc_id", "lang", "text").mapInArrow(run, _COLUMNS), "fertility")
     group = [F.coalesce("lang", "script").alias("group"), F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).alias("size")]
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    bands = measures.groupBy(*group).agg(*(F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"{c}_band") for c in LEAST_RANGE))
+    bands = written(measures.groupBy(*group).agg(*(F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"{c}_band") for c in LEAST_RANGE)), "bands")
 
     def inside(c: str):
         low, high = F.col(f"{c}_band")[0], F.col(f"{c}_band")[1]

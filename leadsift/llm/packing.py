@@ -70,7 +70,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TOKENS, en
     """
     tokens = written(token_ids(docs, tokenizer_file, end_id), "token-ids")
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
-    places = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base"))
+    places = written(totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base")), "places")
     total = totals.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
     tail = total % length
     tail_padded = tail if tail & (tail - 1) == 0 and tail else length

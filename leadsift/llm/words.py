@@ -27,6 +27,10 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LETTER = np.zeros(256, bool)
 LETTER[65:91] = LETTER[97:123] = True
 
+#: A-Z to a-z, all other bytes to themselves.
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[65:91] += 32
+
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
 _KEEP = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
@@ -103,8 +107,8 @@ def words_of(texts: Texts, lower: bool = False, stems: bool = False) -> Words:
     """
     data = texts.data
     n = len(data)
-    if lower and n:
-        data = np.where((data >= 65) & (data <= 90), data | 32, data).astype(np.uint8)
+    if lower:
+        data = FOLD[data]
     word = np.zeros(n + 2, bool)
     np.logical_not(SPACE[data], out=word[1:-1])
     edge = np.zeros(n + 1, bool)
