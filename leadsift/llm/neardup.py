@@ -9,12 +9,15 @@ repeat this until a pair at the threshold is found with the wanted probability.
 Documents with equal sets count as one. A bucket that stays large after all splits holds a large
 group of near copies: it is compared in blocks, and only counts and one link per document and group
 leave the task, never all pairs.
+
+Most documents of a bucket merely share a passage. Short sketches of the sets leave them out before
+the whole sets are brought together.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,11 @@ FOLLOWED = 1.0
 SPLIT_FOLLOWED = 4.0
 SMALL_BUCKET = 64
 SPLITS = 2
-BLOCK = 512
+BLOCK = 4096
+#: Smallest shingle in each part of the hash range, and the share of parts that must agree to compare
+#: whole sets; documents at the threshold miss it by more than four standard deviations.
+SKETCH_PARTS = 64
+SKETCH_SHARE = 0.55
 #: Shingles compared at a time in a bucket, which bounds its matrix.
 COLUMNS = 4096
 
@@ -62,11 +69,40 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                     pa.array((total[start[1:]] - total[start[:-1]]).view(np.int64)),
                     pa.array(np.diff(start).astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(start.astype(np.int32)), pa.array(shingles.view(np.int32))),
+                    pa.array([x.tobytes() for x in sketches(keys, len(texts))], pa.binary()),
                 ],
-                names=["doc_id", "signature", "n", "shingles"],
+                names=["doc_id", "signature", "n", "shingles", "sketch"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, signature bigint, n int, shingles array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, signature bigint, n int, shingles array<int>, sketch binary")
+
+
+def sketches(keys: np.ndarray, rows: int) -> np.ndarray:
+    """For sorted keys (row, shingle): a byte of each row's smallest shingle in each part, 0 for none."""
+    part, first = np.unique(keys >> _U(26), return_index=True)
+    found = np.zeros(rows * SKETCH_PARTS, np.uint8)
+    found[part.astype(np.int64)] = 1 + (keys[first] & _U(0xFFFFFFFF)) % _U(255)
+    return found.reshape(rows, SKETCH_PARTS)
+
+
+def plausible(bucket: pa.Table) -> np.ndarray:
+    """Which documents of a bucket have another whose sketch agrees."""
+    found = np.frombuffer(b"".join(bucket["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH_PARTS)
+    found, copies = np.unique(found, axis=0, return_inverse=True) if len(found) > SMALL_BUCKET else (found, np.arange(len(found)))
+    rows = len(found)
+    same, some = np.zeros((rows, rows), np.uint8), np.zeros((rows, rows), np.uint8)
+    for part in found.T if rows > SMALL_BUCKET else ():
+        filled = part > 0
+        same += (part[:, None] == part) & filled
+        some += filled[:, None] | filled
+    if rows <= SMALL_BUCKET:
+        filled = found > 0
+        same = ((found[:, None] == found) & filled).sum(2)
+        some = (filled[:, None] | filled).sum(2)
+    near = same >= SKETCH_SHARE * some
+    np.fill_diagonal(near, False)
+    copies = copies.ravel()
+    return (near.any(1) | (np.bincount(copies, minlength=rows) > 1))[copies]
 
 
 def hash_of(hashes: np.ndarray) -> int:
@@ -123,7 +159,7 @@ def overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
-def compare(bucket: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compare(bucket: pa.Table, similarity: float) -> pa.Table:
     """Documents of a bucket with links, their number of links and the least document each links to.
 
     A pair that shares several buckets counts in the one with the least path only. In a pair of
@@ -149,29 +185,29 @@ def compare(bucket: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray
     degree = linked.sum(1)
     least = np.where(linked, ids, np.iinfo(np.int64).max).min(1)
     some = degree > 0
-    return ids[some], degree[some], least[some]
+    return pa.table({"doc_id": ids[some], "links": degree[some], "least": least[some]})
 
 
-def _compared(members: DataFrame, similarity: float) -> DataFrame:
-    """Compare all buckets (path, i, j); rows of a bucket stand together in a partition."""
+def _by_bucket(members: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a function to each bucket (path, i, j) of at least two rows; small results are emitted together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in _with_end(batches):
-            table = pa.Table.from_batches([x for x in (rest, batch) if x is not None]).combine_chunks() if rest is not None or batch is not None else None
-            if table is None or not table.num_rows:
+            parts = [x for x in (rest, batch) if x is not None]
+            if not parts:
                 continue
+            table = pa.Table.from_batches(parts).combine_chunks()
             keys = np.stack([table[c].to_numpy() for c in ("path", "i", "j")])
             cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), table.num_rows]
             if batch is not None:
                 rest = table.slice(cuts[-2]).combine_chunks().to_batches()[0]
                 cuts.pop()
-            found = [compare(table.slice(a, b - a), similarity) for a, b in zip(cuts, cuts[1:], strict=False) if b - a > 1]
+            found = [handle(table.slice(a, b - a)) for a, b in zip(cuts, cuts[1:], strict=False) if b - a > 1]
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["doc_id", "links", "least"])
+                yield from pa.concat_tables(found).combine_chunks().to_batches()
 
-    ordered = members.repartition("path", "i", "j").sortWithinPartitions("path", "i", "j")
-    return ordered.mapInArrow(run, "doc_id bigint, links bigint, least bigint")
+    return members.repartition("path", "i", "j").sortWithinPartitions("path", "i", "j").mapInArrow(run, schema)
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -202,14 +238,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
             large = level.filter(F.col("size") > SMALL_BUCKET).select("doc_id", "path")
             level = written(_paths(large.join(sets, "doc_id").select("doc_id", "path", "shingles"), SPLIT_FOLLOWED, None).distinct(), "paths")
 
-    members = written(small, "bucket-members")
-    paths = members.groupBy("doc_id").agg(F.collect_set("path").alias("paths"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "block").alias("i"), F.greatest(k, "block").alias("j")))
+    dealt = small.withColumns({"blocks": blocks, "block": block}).select("doc_id", "path", "block", F.inline(pairs))
+    sketched = dealt.join(sets.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id")
+    kept = _by_bucket(sketched, lambda bucket: bucket.filter(pa.array(plausible(bucket))).drop_columns("sketch"), "doc_id bigint, path bigint, block int, i int, j int")
+    members = written(kept, "bucket-members")
+    paths = members.groupBy("doc_id").agg(F.collect_set("path").alias("paths"))
     held = sets.select("doc_id", "shingles").join(paths, "doc_id").dropDuplicates(["doc_id"])
-    dealt = members.withColumns({"blocks": blocks, "block": block}).select("doc_id", "path", "block", F.inline(pairs))
-    found = written(_compared(dealt.join(held, "doc_id"), similarity), "links")
+    found = _by_bucket(members.join(held, "doc_id"), lambda bucket: compare(bucket, similarity), "doc_id bigint, links bigint, least bigint")
+    found = written(found, "links")
 
     classes = components(found.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
     links = found.groupBy("doc_id").agg(F.sum("links").alias("n_links"))
