@@ -13,7 +13,6 @@ with all earlier lines.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +26,10 @@ from leadsift.session import written
 SIMILARITY = 0.8
 #: Word frequencies are kept for so many hash values, in steps of powers of two. The table is
 #: bounded; where words share a value they only count as less rare, which costs time, not matches.
-FREQUENCY_SLOTS = 1 << 22
-BITMAPS = ("b0", "b1", "b2", "b3")
+FREQUENCY_SLOTS = 1 << 24
+BITMAPS = ("b0", "b1")
+#: Documents with lines to verify are told from the rest by this many hash values.
+ASKED_SLOTS = 1 << 22
 
 _U = np.uint64
 
@@ -51,7 +52,8 @@ def rarity(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(FREQUENCY_SLOTS, np.int32)
         for texts in text_slices(batches):
-            seen += np.bincount(_line_sets(texts)[0] % FREQUENCY_SLOTS, minlength=FREQUENCY_SLOTS).astype(np.int32)
+            slots, n = np.unique(_line_sets(texts)[0] % FREQUENCY_SLOTS, return_counts=True)
+            seen[slots] += n.astype(np.int32)
         slots = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(seen[slots])], names=["slot", "n"])
 
@@ -63,7 +65,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
 
 
 def line_rows(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
-    """One row per line with a word: its place, word set, signature, bitmap and the prefix words that others may share."""
+    """One row per line with a word: its place, signature, bitmap and the prefix words that others may share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
@@ -73,9 +75,9 @@ def line_rows(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFra
             level = levels[tokens % FREQUENCY_SLOTS]
             spread = mixed(tokens.astype(np.uint64))
             signature = np.add.reduceat(spread, start[:-1]) if len(n) else spread
-            bit = (spread >> _U(8)) & _U(255)
+            bit = (spread >> _U(8)) & _U(127)
             maps = []
-            for k in range(4):
+            for k in range(len(BITMAPS)):
                 part = np.where(bit >> _U(6) == k, _U(1) << (bit & _U(63)), _U(0))
                 maps.append((np.bitwise_or.reduceat(part, start[:-1]) if len(n) else part).view(np.int64))
             order = np.argsort((line.astype(np.uint64) << _U(40)) | (level.astype(np.uint64) << _U(32)) | tokens)
@@ -83,7 +85,6 @@ def line_rows(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFra
             prefix = n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1
             shared = (place < prefix[line]) & (level[order] > 0)
             ends = np.append(0, np.cumsum(np.bincount(line[shared], minlength=len(n)))).astype(np.int32)
-            sets = pa.ListArray.from_arrays(pa.array(start.astype(np.int32)), pa.array(tokens.view(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [
                     texts.rows.column("doc_id").take(pa.array(row)),
@@ -93,12 +94,11 @@ def line_rows(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFra
                     *map(pa.array, maps),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[order][shared].view(np.int32))),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(place[shared].astype(np.int32))),
-                    sets,
                 ],
-                names=["doc_id", "line", "signature", "n", *BITMAPS, "prefix", "places", "words"],
+                names=["doc_id", "line", "signature", "n", *BITMAPS, "prefix", "places"],
             )
 
-    schema = "doc_id bigint, line int, signature bigint, n int, b0 bigint, b1 bigint, b2 bigint, b3 bigint, prefix array<int>, places array<int>, words array<int>"
+    schema = "doc_id bigint, line int, signature bigint, n int, b0 bigint, b1 bigint, prefix array<int>, places array<int>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -114,11 +114,28 @@ def _possible(a: str, b: str, similarity: float) -> Column:
     return later & (F.least(f"{a}.n", f"{b}.n") >= F.ceil(similarity * F.greatest(f"{a}.n", f"{b}.n") - 1e-9)) & (left + F.least(f"{a}.place", f"{b}.place") >= least) & (differing <= n - 2 * least)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def word_sets(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """Word sets (doc_id, line, words) of the lines that ``asked`` names."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ASKED_SLOTS))
+    slots = np.zeros(ASKED_SLOTS, bool)
+    slots[asked.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = (batch.filter(pa.array(slots[batch.column("slot").to_numpy()])) for batch in batches)
+        for texts in text_slices(some):
+            tokens, start, row, number = _line_sets(texts)
+            sets = pa.ListArray.from_arrays(pa.array(start.astype(np.int32)), pa.array(tokens.view(np.int32)))
+            yield pa.RecordBatch.from_arrays([texts.rows.column("doc_id").take(pa.array(row)), pa.array(number.astype(np.int32)), sets], names=["doc_id", "line", "words"])
+
+    found = docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, "doc_id bigint, line int, words array<int>")
+    return found.join(asked, ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"])
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Signatures of lines whose pair reaches the similarity on the whole word sets."""
     pairs = written(pairs.distinct(), "line-pairs")
     asked = pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line")).distinct()
-    sets = written(lines.join(asked, ["doc_id", "line"], "left_semi").select("doc_id", "line", "words").dropDuplicates(["doc_id", "line"]), "line-sets")
+    sets = written(word_sets(docs, written(asked, "asked-lines")), "line-sets")
     other = sets.select(F.col("doc_id").alias("other_doc"), F.col("line").alias("other_line"), F.col("words").alias("other_words"))
     both = F.size(F.array_intersect("words", "other_words"))
     enough = both >= similarity * (F.size("words") + F.size("other_words") - both) - 1e-9
@@ -145,9 +162,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         return joined.select("a.signature", "a.doc_id", "a.line", F.col("b.doc_id").alias("other_doc"), F.col("b.line").alias("other_line"))
 
     earliest = entries.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "place", *BITMAPS)).alias("e"), F.count("*").alias("lines")).filter("lines > 1").select("word", "e.*")
-    near = written(_verified(candidates(entries, earliest), lines, similarity), "near-lines")
+    near = written(_verified(candidates(entries, earliest), docs, similarity), "near-lines")
     rest = entries.join(near, "signature", "left_anti")
-    near = near.union(_verified(candidates(rest, entries), lines, similarity))
+    near = near.union(_verified(candidates(rest, entries), docs, similarity))
 
     near = near.withColumn("near", F.lit(True))
     settled = firsts.select("signature", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line")).join(near, "signature", "left")
