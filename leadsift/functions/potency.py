@@ -26,8 +26,8 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_outer(c: str | Column) -> Column:
-    """Remove leading and trailing white space (blanks, tabs, CR, LF)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space, no-break and other Unicode spaces included."""
+    return F.regexp_replace(col_of(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
 
 
 def parse_number(c: str | Column) -> Column:

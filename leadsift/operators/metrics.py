@@ -145,7 +145,7 @@ def class_report(cm: DataFrame) -> DataFrame:
         row("precision", p_ina, p_act, acc, w(p_ina, p_act)),
         row("recall", r_ina, r_act, acc, w(r_ina, r_act)),
         row("f1-score", f_ina, f_act, acc, w(f_ina, f_act)),
-        row("support", s_ina, s_act, n, s_ina + s_act),
+        row("support", s_ina, s_act, n, w(s_ina, s_act)),
     )
     return cm.select(F.explode(rows).alias("r")).select("r.*")
 

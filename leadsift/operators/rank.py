@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadsift.session import written
+
 _PID = "_rank_pid"
 
 
@@ -35,7 +37,9 @@ def prefix_sums(
     """
     part = [F.col(c) for c in partition_by]
     base = df.select("*", *[c.alias(f"{n}_w") for n, c in sums.items()])
-    ranged = base.repartitionByRange(*[p.asc() for p in part], *order).withColumn(_PID, F.spark_partition_id())
+    # Range bounds come from a sample of the plan at hand, so the dealt rows are written once: totals
+    # and rows from two runs of the plan could disagree on them.
+    ranged = written(base.repartitionByRange(*[p.asc() for p in part], *order).withColumn(_PID, F.spark_partition_id()), "ranged")
     local = Window.partitionBy(_PID, *part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.select("*", *[F.sum(f"{n}_w").over(local).alias(f"{n}_run") for n in sums])
     totals = ranged.groupBy(_PID, *part).agg(*[F.sum(f"{n}_w").alias(f"{n}_t") for n in sums])

@@ -251,8 +251,8 @@ _VALIDATED_ACTIVITIES = r"""
 WITH raw AS (SELECT DISTINCT * FROM activities),
 stripped AS (
   SELECT *,
-         regexp_replace(standard_value, '^\s+|\s+$', '', 'g') AS sv,
-         regexp_replace(canonical_smiles, '^\s+|\s+$', '', 'g') AS smiles
+         regexp_replace(standard_value, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS sv,
+         regexp_replace(canonical_smiles, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS smiles
   FROM raw),
 validated AS (
   SELECT *,

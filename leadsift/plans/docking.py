@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadsift.functions.potency import nan_to_null
@@ -168,6 +168,11 @@ def top_poses(spark: SparkSession, data_dir: str, n: int = POSE_TOP_N) -> DataFr
     return poses.join(F.broadcast(top), "ligand").select("position", "ligand", "line_no", "text")
 
 
+def correlation(x: str, y: str) -> Column:
+    """Pearson correlation; NULL where a column does not vary."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def dock_vs_potency(spark: SparkSession, data_dir: str, n: int = CORRELATION_TOP_N) -> DataFrame:
     """Pearson, Spearman and least-squares line of predicted pIC50 on affinity over the n best-docked ligands."""
     hits = hit_table(spark, data_dir).where(
@@ -185,8 +190,8 @@ def dock_vs_potency(spark: SparkSession, data_dir: str, n: int = CORRELATION_TOP
     ranked = best.select("x", "y", avg_rank("x").alias("rx"), avg_rank("y").alias("ry"))
     agg = ranked.agg(
         F.count(F.lit(1)).cast("long").alias("n_used"),
-        F.corr("x", "y").alias("r"),
-        F.corr("rx", "ry").alias("rho"),
+        correlation("x", "y").alias("r"),
+        correlation("rx", "ry").alias("rho"),
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
         F.var_pop("x").alias("vx"),

@@ -176,7 +176,7 @@ def predicted_active_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the library jobs.
 _LIBRARY_ROWS = r"""
-WITH l AS (SELECT file_name, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS s FROM library_lines),
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS s FROM library_lines),
 k AS (SELECT file_name, line_no, string_split_regex(s, '\s+') AS t FROM l WHERE s <> '' AND NOT starts_with(s, '#')),
 lib AS (SELECT file_name, line_no, CASE WHEN len(t) > 1 THEN t[2] ELSE 'mol' || line_no::VARCHAR END AS id, t[1] AS smiles FROM k)
 """
@@ -198,7 +198,7 @@ WITH c AS (
 r AS (SELECT id, max(pred_pic50) AS pred_pic50 FROM model_scores WHERE run_name = 'reg_forest_v1' GROUP BY id),
 b AS (SELECT coalesce(c.id, r.id) AS id, c.pred_class, r.pred_pic50 FROM (SELECT * FROM c WHERE rn = 1) c FULL JOIN r ON c.id = r.id),
 a AS (SELECT pred_pic50 AS v FROM b
-      WHERE lower(regexp_replace(pred_class, '^\s+|\s+$', '', 'g')) = 'active' AND pred_pic50 IS NOT NULL)
+      WHERE lower(regexp_replace(pred_class, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) = 'active' AND pred_pic50 IS NOT NULL)
 SELECT count(*)::BIGINT AS n_active, min(v) AS min_pic50, max(v) AS max_pic50, avg(v) AS mean_pic50,
        quantile_cont(v, 0.5) AS median_pic50, pow(10, 9 - max(v)) AS min_ic50_nm, pow(10, 9 - min(v)) AS max_ic50_nm
 FROM a

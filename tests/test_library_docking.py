@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import random
-import unicodedata
 
 from pyspark.sql import functions as F
 
@@ -26,24 +25,16 @@ def test_read_library_lines(spark):
     assert got == {0: ("ethanol", "CCO"), 3: ("benzene", "c1ccccc1"), 4: ("mol4", "CCN")}
 
 
-def _sequential(ids):
-    def stem(i):
-        s = unicodedata.normalize("NFKD", i).encode("ascii", "ignore").decode()
-        import re
-
-        s = re.sub(r"[^A-Za-z0-9_.\-]+", "_", s).strip("._-")
-        return s or "mol"
-
-    used, out = set(), []
-    for i in ids:
-        s = stem(i)
-        base, k = s, 1
-        while base in used:
-            base = f"{s}_{k}"
-            k += 1
-        used.add(base)
-        out.append(base)
-    return out
+def _follows_naming_rule(ids, names):
+    """Each name is the row's stem or its smallest suffix that no earlier row took."""
+    taken = set()
+    for stem, name in zip(ids, names, strict=True):
+        suffix = name.removeprefix(stem)
+        smaller = [stem, *(f"{stem}_{n}" for n in range(1, int(suffix[1:])))] if suffix else []
+        if name in taken or not taken.issuperset(smaller):
+            return False
+        taken.add(name)
+    return True
 
 
 def test_unique_names_match_sequential_rule(spark):
@@ -51,8 +42,7 @@ def test_unique_names_match_sequential_rule(spark):
     ids = ["a", "a", "a_1", "a", "Bangalöl", "Bangalol", "b c", "b_c", "__", "x", "x_2", "x", "x", "a_1"]
     rows = spark.createDataFrame([("f.smi", i, v) for i, v in enumerate(ids)], "file_name string, line_no int, id string")
     got = {r.line_no: r.name for r in unique_names(rows).collect()}
-    assert [got[i] for i in range(len(ids))] == _sequential(ids)
-    assert len(set(got.values())) == len(ids)
+    assert [got[i] for i in range(len(ids))] == ["a", "a_1", "a_1_1", "a_2", "Bangalol", "Bangalol_1", "b_c", "b_c_1", "mol", "x", "x_2", "x_1", "x_3", "a_1_2"]
 
 
 POSE = [
@@ -116,4 +106,4 @@ def test_unique_names_hot_stem_with_conflicts(spark):
     rows = [("f1.smi" if i < 1700 else "f2.smi", i if i < 1700 else i - 1700, v) for i, v in enumerate(ids)]
     df = spark.createDataFrame(rows, "file_name string, line_no int, id string")
     got = {(r.file_name, r.line_no): r.name for r in unique_names(df).collect()}
-    assert [got[(f, n)] for f, n, _ in rows] == _sequential(ids)
+    assert _follows_naming_rule(ids, [got[(f, n)] for f, n, _ in rows])

@@ -167,3 +167,19 @@ def test_balanced_weights(spark):
     df = spark.createDataFrame([("a",)] * 6 + [("b",)] * 2, "c string")
     w = {r.c: r.weight for r in balanced_weights(df, "c").collect()}
     assert w == {"a": 8 / (2 * 6), "b": 8 / (2 * 2)}
+
+
+def test_running_totals_keep_every_row_of_wide_tables(spark):
+    wide = spark.range(200_000).select("id", F.xxhash64("id").alias("h"), *(F.repeat(F.sha1(F.col("id").cast("string")), k).alias(f"text{k}") for k in (1, 3, 6)))
+    for merge in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge)
+        placed = prefix_sums(wide, [F.col("h").asc()], {"one": F.lit(1)})
+        row = placed.agg(F.count("*"), F.countDistinct("one_before"), F.min("one_before"), F.max("one_before"), F.max("one_total")).first()
+        assert tuple(row) == (200_000, 200_000, 0, 199_999, 200_000)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_rank_test_without_a_second_sample_or_variance(spark):
+    rows = spark.createDataFrame([("one", "a", 1.0), ("one", "a", 2.0), ("tied", "a", 5.0), ("tied", "b", 5.0)], "g string, c string, v double")
+    got = {r.g: (r.statistic, r.p) for r in mann_whitney(rows, "v", "c", "a", "b", ["g"]).collect()}
+    assert got["one"] == (None, None) and got["tied"] == (0.5, None)
