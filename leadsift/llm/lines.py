@@ -27,7 +27,7 @@ SIMILARITY = 0.8
 #: Word frequencies are kept for so many hash values, in steps of powers of two. The table is
 #: bounded; where words share a value they only count as less rare, which costs time, not matches.
 FREQUENCY_SLOTS = 1 << 24
-BITMAPS = ("b0", "b1")
+BITMAPS = ("b0", "b1", "b2", "b3")
 #: Documents with lines to verify are told from the rest by this many hash values.
 ASKED_SLOTS = 1 << 22
 
@@ -75,7 +75,7 @@ def line_rows(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFra
             level = levels[tokens % FREQUENCY_SLOTS]
             spread = mixed(tokens.astype(np.uint64))
             signature = np.add.reduceat(spread, start[:-1]) if len(n) else spread
-            bit = (spread >> _U(8)) & _U(127)
+            bit = (spread >> _U(8)) & _U(255)
             maps = []
             for k in range(len(BITMAPS)):
                 part = np.where(bit >> _U(6) == k, _U(1) << (bit & _U(63)), _U(0))
@@ -98,7 +98,7 @@ def line_rows(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFra
                 names=["doc_id", "line", "signature", "n", *BITMAPS, "prefix", "places"],
             )
 
-    schema = "doc_id bigint, line int, signature bigint, n int, b0 bigint, b1 bigint, prefix array<int>, places array<int>"
+    schema = "doc_id bigint, line int, signature bigint, n int, b0 bigint, b1 bigint, b2 bigint, b3 bigint, prefix array<int>, places array<int>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
