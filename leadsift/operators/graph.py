@@ -6,17 +6,19 @@ by the molecule, not by the data). All graph rounds then run as Spark
 higher-order functions on those arrays, inside the JVM, with no further
 shuffle however many rounds are needed.
 
-Atom colours follow colour refinement (Weisfeiler-Leman): a colour is a
-64-bit hash of the atom's own colour and the sorted list of (bond order,
-neighbour colour) pairs. Renumbering atoms permutes the arrays but not the
-sorted lists, so both the structure key and the fingerprint bits are
-invariant under renumbering. Colour refinement separates almost all
-molecular graphs, but not every pair of non-isomorphic graphs (for example
-some regular ring systems): two such graphs would share a structure key.
+Fingerprint bits are hashes of an atom's own colour and the sorted list of (bond order, neighbour
+colour) pairs, so they do not depend on how atoms are numbered. Structure keys describe a whole graph
+under a numbering that follows from the graph alone: a small function per molecule finds it, and
+different graphs never share a key.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,51 +84,120 @@ def _refine(colours: Column, adj: Column, tag: int) -> Column:
     )
 
 
-def _atom_invariants(with_degree: bool) -> Column:
+def _atom_invariants() -> Column:
     return F.transform(
         "atoms",
         lambda x, i: F.xxhash64(
-            F.lit(0),
-            x.element,
-            x.aromatic,
-            x.formal_charge,
-            x.h_count,
-            F.size(F.element_at("adj", i + 1)) if with_degree else F.lit(0),
+            F.lit(0), x.element, x.aromatic, x.formal_charge, x.h_count, F.size(F.element_at("adj", i + 1))
         ),
     )
 
 
-def structure_keys(graphs: DataFrame) -> DataFrame:
-    """mol_key, structure_key: equal for graphs equal up to atom numbering.
+Neighbours = list[list[tuple[float, int]]]
+
+
+def _ranked(values: list) -> list[int]:
+    order = {v: i for i, v in enumerate(sorted(set(values)))}
+    return [order[v] for v in values]
+
+
+def _surroundings(colours: list[int], neighbours: Neighbours) -> list[tuple]:
+    return [(c, tuple(sorted((order, colours[at]) for order, at in near))) for c, near in zip(colours, neighbours, strict=True)]
+
+
+def _refined(colours: list[int], neighbours: Neighbours) -> list[int]:
+    """Tell atoms apart by their neighbours' colours until that splits no colour any more."""
+    while True:
+        finer = _ranked(_surroundings(colours, neighbours))
+        if len(set(finer)) == len(set(colours)):
+            return finer
+        colours = finer
 
-    Colours are refined until a round splits no colour class (at most one
-    round per atom); the key is a SHA-256 of the sorted colours of that round.
+
+def canonical_form(labels: list[tuple], neighbours: Neighbours) -> str:
+    """A text that is equal for two labelled graphs only if a renumbering maps one onto the other.
+
+    While atoms are tied, each atom of the first tied colour is singled out in turn, and the choice
+    with the smallest outcome stays. Atoms with equal outcomes are taken as interchangeable, which
+    holds in molecules; elsewhere one graph could get two texts, but two graphs never share one.
     """
-    init = _atom_invariants(with_degree=False)
-    start = F.struct(init.alias("c"), F.size(F.array_distinct(init)).alias("k"), F.lit(False).alias("done"))
-
-    def step(acc: Column, _r: Column) -> Column:
-        # The refined colours are kept even on the round that splits nothing: they still
-        # carry one more layer of neighbour and bond-order information, and with them two
-        # graphs get equal keys exactly when colour refinement cannot tell them apart.
-        new = _refine(acc.c, F.col("adj"), 1)
-        k_new = F.size(F.array_distinct(new))
-        return F.when(acc.done, acc).otherwise(
-            F.struct(new.alias("c"), k_new.alias("k"), (k_new == acc.k).alias("done"))
-        )
-
-    rounds = F.sequence(F.lit(1), F.greatest(F.size("atoms"), F.lit(1)))
-    final = F.aggregate(rounds, start, step)
-    key = F.sha2(
-        F.concat_ws(",", F.size("atoms").cast("string"), F.array_join(F.array_sort(final.c).cast("array<string>"), ",")),
-        256,
-    )
-    return graphs.select("mol_key", key.alias("structure_key"))
+    colours = _refined(_ranked(labels), neighbours)
+    while True:
+        tied = [c for c, n in Counter(colours).items() if n > 1]
+        if not tied:
+            break
+        first = min(tied)
+        outcomes = []
+        for chosen in (i for i, c in enumerate(colours) if c == first):
+            split = _refined([2 * c + (c == first and i != chosen) for i, c in enumerate(colours)], neighbours)
+            outcomes.append((sorted(_surroundings(split, neighbours)), chosen, split))
+        colours = min(outcomes)[2]
+    return repr((sorted(zip(colours, labels, strict=True)), sorted(_surroundings(colours, neighbours))))
+
+
+def _joined(atoms: list[dict], bonds: list[dict]) -> Neighbours:
+    """Neighbours (bond order, place) of each atom; bonds to missing atoms are left out."""
+    place = {a["atom_idx"]: i for i, a in enumerate(atoms)}
+    near: Neighbours = [[] for _ in atoms]
+    for bond in bonds:
+        a, b = place.get(bond["atom_a"]), place.get(bond["atom_b"])
+        if a is not None and b is not None:
+            near[a].append((bond["bond_order"], b))
+            near[b].append((bond["bond_order"], a))
+    return near
+
+
+def _per_graph(graphs: DataFrame, key: str, describe: Callable[[list[dict], list[dict]], tuple], columns: dict[str, str]) -> DataFrame:
+    """``key`` and the ``columns`` (name and type) that ``describe`` returns for the atoms and bonds of each graph."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [describe(a, b) for a, b in zip(batch.column("atoms").to_pylist(), batch.column("bonds").to_pylist(), strict=True)]
+            if found:
+                yield pa.RecordBatch.from_arrays([batch.column(key), *map(pa.array, zip(*found, strict=True))], names=[key, *columns])
+
+    schema = ", ".join([f"{key} bigint", *(f"{name} {kind}" for name, kind in columns.items())])
+    return graphs.select(key, "atoms", "bonds").mapInArrow(run, schema)
+
+
+def structure_keys(graphs: DataFrame, key: str = "mol_key") -> DataFrame:
+    """``key`` and structure_key: equal exactly for graphs equal up to atom numbering."""
+
+    def describe(atoms: list[dict], bonds: list[dict]) -> tuple[str]:
+        labels = [(a["element"] or "", bool(a["aromatic"]), a["formal_charge"] or 0, a["h_count"] or 0) for a in atoms]
+        return (sha256(canonical_form(labels, _joined(atoms, bonds)).encode()).hexdigest(),)
+
+    return _per_graph(graphs, key, describe, {"structure_key": "string"})
+
+
+def frameworks(graphs: DataFrame) -> DataFrame:
+    """mol_key, framework_key and framework_atoms: rings and the chains that link them.
+
+    Atoms with fewer than two remaining neighbours go until none is left. Charges and hydrogens do
+    not count; all molecules without a ring share the empty framework.
+    """
+
+    def describe(atoms: list[dict], bonds: list[dict]) -> tuple[str, int]:
+        near = _joined(atoms, bonds)
+        left = {i: {at for _, at in near[i]} for i in range(len(atoms))}
+        loose = [i for i, others in left.items() if len(others) < 2]
+        while loose:
+            gone = loose.pop()
+            for other in left.pop(gone, ()):
+                if other in left:
+                    left[other].discard(gone)
+                    loose += [other] * (len(left[other]) == 1)
+        place = {i: k for k, i in enumerate(sorted(left))}
+        labels = [(atoms[i]["element"] or "", bool(atoms[i]["aromatic"])) for i in place]
+        rest = [[(order, place[at]) for order, at in near[i] if at in place] for i in place]
+        return sha256(canonical_form(labels, rest).encode()).hexdigest(), len(place)
+
+    return _per_graph(graphs, "mol_key", describe, {"framework_key": "string", "framework_atoms": "bigint"})
 
 
 def fingerprints(graphs: DataFrame, n_bits: int = FINGERPRINT_BITS, radius: int = FINGERPRINT_RADIUS) -> DataFrame:
     """mol_key, parsed_ok, bits: sorted distinct on-bits of the circular environments of radius 0..radius."""
-    g = graphs.withColumn("_layer0", _atom_invariants(with_degree=True))
+    g = graphs.withColumn("_layer0", _atom_invariants())
     for r in range(1, radius + 1):
         # Each layer is its own column, so the next round reads it instead of recomputing it.
         g = g.withColumn(f"_layer{r}", _refine(F.col(f"_layer{r - 1}"), F.col("adj"), r + 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ def features_from_bits(bits: str | Column, n_bits: int = FINGERPRINT_BITS) -> Co
     return array_to_vector(bits_to_dense(bits, n_bits))
 
 
+def with_sparse_features(df: DataFrame, bits: str = "bits", n_bits: int = FINGERPRINT_BITS) -> DataFrame:
+    """``df`` with the on-bits as a sparse 0/1 vector in column features."""
+    words = df.withColumn("_words", F.col(bits).cast("array<string>"))
+    counts = CountVectorizerModel.from_vocabulary([str(i) for i in range(n_bits)], inputCol="_words", outputCol="features")
+    return counts.setBinary(True).transform(words).drop("_words")
+
+
 def positive_probability(prob_col: str = "probability") -> Column:
     """Probability of class 1 from a Spark ML probability vector."""
     return F.element_at(vector_to_array(F.col(prob_col)), 2)

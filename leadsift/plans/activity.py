@@ -10,6 +10,7 @@ aggregation keyed by activity_id after the narrow validation step.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,11 +47,11 @@ def validated(raw: DataFrame) -> DataFrame:
     return raw.withColumn("value", value).withColumn("smiles", smiles).withColumn("reason", reason)
 
 
-def clean_activities(raw: DataFrame, where: Column | None = None) -> DataFrame:
-    """Valid activity rows, one per activity_id, with the clean columns."""
+def clean_activities(raw: DataFrame, where: Column | None = None, more: Sequence[str] = ()) -> DataFrame:
+    """Valid activity rows, one per activity_id, with the clean columns and ``more`` of the raw ones."""
     if where is not None:
         raw = raw.where(where)
-    v = validated(raw).where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    v = validated(raw).where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, *(c for c in more if c not in CLEAN_COLUMNS))
     return v.dropDuplicates(["activity_id"])
 
 
@@ -110,15 +111,16 @@ def training_filter() -> Column:
     )
 
 
-def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training activities with class3 and two_class."""
-    clean = clean_activities(activities(spark, data_dir), training_filter())
+def labelled(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Training activities with class3 and two_class, and ``more`` of the activity's columns."""
+    clean = clean_activities(activities(spark, data_dir), training_filter(), more)
     return clean.select(
         "activity_id",
         "molecule_id",
         "smiles",
         "value",
         label_by_value("value").alias("class3"),
+        *more,
     ).withColumn("two_class", F.col("class3").isin("active", "inactive"))
 
 
@@ -131,10 +133,10 @@ def activity_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
     return three
 
 
-def potency_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled training activities with pic50 = -log10(value * 1e-9)."""
-    return labelled(spark, data_dir).where(F.col("value") > 0).select(
-        "activity_id", "molecule_id", "smiles", "value", "class3", pic50_from_nm("value").alias("pic50")
+def potency_rows(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Labelled training activities with pic50 = -log10(value * 1e-9), and ``more`` of the activity's columns."""
+    return labelled(spark, data_dir, *more).where(F.col("value") > 0).select(
+        "activity_id", "molecule_id", "smiles", "value", "class3", pic50_from_nm("value").alias("pic50"), *more
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from leadsift.functions.potency import nan_to_null
 from leadsift.functions.text import file_safe_stem
-from leadsift.operators.rank import add_rank
+from leadsift.operators.rank import add_rank, prefix_sums
 from leadsift.plans.external import CLASSIFIER_RUN, REGRESSOR_RUN
-from leadsift.session import output_path
+from leadsift.session import output_path, written
 from leadsift.sources.lines import NUMBER, VINA_RESULT, log_files, pose_files
 from leadsift.sources.tables import model_scores, pose_lines
 
@@ -146,6 +146,27 @@ def hit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def robust_hits(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
+    """Consensus scores and positions with both, one or none of the prediction runs, and who stays in the best ``n``.
+
+    Scores are sums of whole tenths, so that ties do not depend on rounding.
+    """
+    hits = written(hit_table(spark, data_dir).select("ligand", "dock_rank", "cls_rank", "reg_rank"), "hit-ranks")
+    cases = {"both": ("cls_rank", "reg_rank"), "cls": ("cls_rank",), "reg": ("reg_rank",), "dock": ()}
+    dock, cls, reg = (round(10 * w) for w in (DOCK_WEIGHT, CLS_WEIGHT, REG_WEIGHT))
+    weights = {"dock_rank": dock, "cls_rank": cls, "reg_rank": reg}
+    for case, runs in cases.items():
+        parts = ("dock_rank", *runs)
+        total = sum((F.col(r).cast("bigint") * weights[r] for r in parts), F.lit(0))
+        hits = hits.withColumn(f"sum_{case}", total).withColumn(f"score_{case}", total / sum(weights[r] for r in parts))
+        place = prefix_sums(hits.select("ligand", "dock_rank", f"sum_{case}"), [F.col(f"sum_{case}").asc_nulls_last(), F.col("dock_rank"), F.col("ligand")], {"_one": F.lit(1)})
+        hits = hits.join(place.select("ligand", F.col("_one_upto").cast("bigint").alias(f"pos_{case}")), "ligand")
+    robust = F.lit(True)
+    for case in cases:
+        robust &= F.col(f"score_{case}").isNotNull() & (F.col(f"pos_{case}") <= n)
+    return hits.select("ligand", *[f"score_{c}" for c in cases], *[f"pos_{c}" for c in cases], robust.alias("robust"))
+
+
 def top_of(hits: DataFrame, n: int) -> DataFrame:
     """The first ``n`` hits with their 1-based position (a top-k: at most n rows reach the window)."""
     top = hits.orderBy(*hit_order()).limit(n)

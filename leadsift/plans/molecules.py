@@ -91,9 +91,9 @@ def duplicate_structures(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.join(groups, "structure_key").select("mol_key", "representative", "group_size")
 
 
-def keyed_potency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """potency rows with the structure of their smiles (rows without a molecule dropped)."""
-    return keyed_by_smiles(potency_rows(spark, data_dir), spark, data_dir)
+def keyed_potency(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """potency rows with the structure of their smiles (rows without a molecule dropped), and ``more`` of the activity's columns."""
+    return keyed_by_smiles(potency_rows(spark, data_dir, *more), spark, data_dir)
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:

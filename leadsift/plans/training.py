@@ -17,13 +17,13 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsift.functions.potency import threshold_class
-from leadsift.operators.learn import bits_to_dense, boost_stumps, features_from_bits, max_probability, positive_probability
+from leadsift.functions.potency import ic50_nm_from_pic50, threshold_class
+from leadsift.operators.learn import bits_to_dense, boost_stumps, features_from_bits, max_probability, positive_probability, with_sparse_features
 from leadsift.operators.metrics import binary_summary, confusion_counts, count_metrics, ranking_metrics, regression_summary
 from leadsift.operators.rank import prefix_sums
 from leadsift.operators.similarity import knn_bits
@@ -220,10 +220,18 @@ def scored(model, test: DataFrame) -> DataFrame:
 _loaded: dict[str, object] = {}
 
 
-def _load(cls, path: str):
-    """A saved model, read once per process (the path names one write and never changes)."""
+def load_model(cls, path: str):
+    """The model of class ``cls`` saved at ``path``, in this session or an earlier one; read once per process.
+
+    Raises FileNotFoundError when there is none.
+    """
     if path not in _loaded:
-        _loaded[path] = cls.load(path)
+        try:
+            _loaded[path] = cls.load(path)
+        except Exception as e:
+            if "does not exist" in str(e) or "PATH_NOT_FOUND" in str(e):
+                raise FileNotFoundError(f"no saved model at {path}") from e
+            raise
     return _loaded[path]
 
 
@@ -233,7 +241,7 @@ def classifier(spark: SparkSession, data_dir: str) -> RandomForestClassification
     if path is None:
         _train_classifier(spark, data_dir)
         path = remembered(spark, data_dir, "classifier_model")
-    return _load(RandomForestClassificationModel, path)
+    return load_model(RandomForestClassificationModel, path)
 
 
 def _train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,7 +440,7 @@ def regressor(spark: SparkSession, data_dir: str) -> RandomForestRegressionModel
     if path is None:
         _train_regressor(spark, data_dir)
         path = remembered(spark, data_dir, "regressor_model")
-    return _load(RandomForestRegressionModel, path)
+    return load_model(RandomForestRegressionModel, path)
 
 
 def _train_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,55 +481,84 @@ def regressor_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select((n_all - F.col("n")).cast("long").alias("n_train"), F.col("n").alias("n_test"), "r2", "rmse", "mae")
 
 
+def ridge_model(train: DataFrame, penalty: float = 1.0) -> LinearRegressionModel:
+    """Least squares on features and pic50 plus ``penalty`` times the squared coefficients, solved exactly.
+
+    Spark divides the squared error by twice the rows and scales the penalty by the target's deviation.
+    """
+    n, spread = train.agg(F.count("*"), F.stddev_pop("pic50")).first()
+    return LinearRegression(
+        labelCol="pic50", solver="normal", standardization=False, elasticNetParam=0.0, regParam=penalty / n * (spread or 1.0)
+    ).fit(train)
+
+
+def ridge_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge baseline for pIC50; saves the model, its test predictions and the metrics as JSON."""
+    rows = with_sparse_features(with_bits(random_table(spark, data_dir), spark, data_dir)).select("activity_id", "is_test", "pic50", "features")
+    rows = written(rows, "ridge-rows")
+    model = ridge_model(rows.where("not is_test"))
+    model.write().save(_model_path(spark, data_dir, "ridge"))
+    predicted = model.transform(rows.where("is_test")).select("activity_id", "pic50", F.col("prediction").alias("pred_pic50"))
+    predicted = _test_predictions(spark, data_dir, "ridge_test", predicted)
+    n_train = rows.where("not is_test").count()
+    metrics = regression_summary(predicted, "pic50", "pred_pic50").select(F.lit(n_train).cast("bigint").alias("n_train"), F.col("n").alias("n_test"), "rmse", "mae", "r2")
+    metrics.coalesce(1).write.json(output_path(spark, data_dir, "ridge_metrics"))
+    return metrics
+
+
 # ---------------------------------------------------------------- scoring
 
-def library_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """library_read rows with parsed_ok (a molecule has the exact smiles) and its bits (empty otherwise)."""
-    lib = library_read(spark, data_dir)
-    look = smiles_lookup(spark, data_dir).select(F.col("smiles").alias("_s"), "mol_key")
-    j = lib.join(look, lib["smiles"] == look["_s"], "left").drop("_s")
-    j = with_bits(j, spark, data_dir)
-    return j.withColumn("parsed_ok", F.col("mol_key").isNotNull())
+def score_compounds(compounds: DataFrame, molecules: DataFrame, classify, regress) -> DataFrame:
+    """``compounds`` with parsed_ok and the predictions of both models for their smiles.
+
+    ``molecules`` has smiles (unique) and bits; parsed_ok tells whether it has exactly this smiles.
+    Compounds that it lacks get the prediction for no bits. Each molecule that occurs is scored once,
+    however many rows name it. Adds prob_active, confidence, pred_class and pred_pic50.
+    """
+    used = molecules.join(compounds.select("smiles"), "smiles", "left_semi").select("smiles", "bits")
+    none = compounds.sparkSession.range(1).select(F.lit(None).cast("string").alias("smiles"), F.array().cast("array<int>").alias("bits"))
+    scored_once = classify.transform(with_sparse_features(used.union(none))).select(
+        "smiles", "features", positive_probability("probability").alias("prob_active"), max_probability("probability").alias("confidence")
+    )
+    values = ("prob_active", "confidence", "pred_pic50")
+    known = written(regress.transform(scored_once).withColumnRenamed("prediction", "pred_pic50").select("smiles", *values), "scored-molecules")
+    otherwise = known.filter("smiles is null").first()
+    found = compounds.join(known.filter("smiles is not null").withColumn("parsed_ok", F.lit(True)), "smiles", "left")
+    found = found.withColumns({v: F.coalesce(v, F.lit(otherwise[v])) for v in values} | {"parsed_ok": F.coalesce("parsed_ok", F.lit(False))})
+    return found.withColumn("pred_class", threshold_class("prob_active"))
+
 
+def smiles_bits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """smiles and fingerprint bits of the molecules, one row per smiles."""
+    return with_bits(smiles_lookup(spark, data_dir), spark, data_dir).select("smiles", "bits")
 
-def score_library(rows: DataFrame, model) -> DataFrame:
-    """prob_active and pred_class of the classifier for rows with bits."""
-    p = model.transform(rows.withColumn("features", features_from_bits("bits")))
-    return p.withColumn("prob_active", positive_probability("probability")).withColumn(
-        "pred_class", threshold_class("prob_active")
+
+def scored_library(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All library compounds with the predictions of both saved models, written once per run."""
+    return stored(
+        spark, data_dir, "scored_library",
+        lambda: score_compounds(library_read(spark, data_dir), smiles_bits(spark, data_dir), classifier(spark, data_dir), regressor(spark, data_dir)),
     )
 
 
 def library_screen_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = library_fingerprints(spark, data_dir)
-    out = score_library(rows, classifier(spark, data_dir)).select(
-        "file_name", "line_no", "id", "smiles", "parsed_ok", "prob_active", "pred_class"
-    )
-    path = output_path(spark, data_dir, "library_screen_classify")
-    out.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Probability of activity and class of every library compound."""
+    return scored_library(spark, data_dir).select("file_name", "line_no", "id", "smiles", "parsed_ok", "prob_active", "pred_class")
 
 
 def library_screen_regress(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = library_fingerprints(spark, data_dir).withColumn("features", features_from_bits("bits"))
-    p = regressor(spark, data_dir).transform(rows)
-    out = p.select(
-        "file_name", "line_no", "id", "smiles", "parsed_ok", F.col("prediction").alias("pred_pic50"),
-        F.pow(F.lit(10.0), F.lit(9.0) - F.col("prediction")).alias("pred_ic50_nm"),
+    """Predicted pIC50 and IC50 in nM of every library compound."""
+    return scored_library(spark, data_dir).select(
+        "file_name", "line_no", "id", "smiles", "parsed_ok", "pred_pic50", ic50_nm_from_pic50("pred_pic50").alias("pred_ic50_nm")
     )
-    path = output_path(spark, data_dir, "library_screen_regress")
-    out.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
 
 
 def named_batch_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and confidence per named library compound; unreadable rows written to a side table."""
-    rows = library_fingerprints(spark, data_dir)
-    bad = rows.where(~F.col("parsed_ok")).select("file_name", "line_no", F.col("id").alias("name"), F.col("smiles").alias("input"))
+    rows = scored_library(spark, data_dir).withColumnRenamed("id", "name")
+    bad = rows.where(~F.col("parsed_ok")).select("file_name", "line_no", "name", F.col("smiles").alias("input"))
     bad.write.mode("errorifexists").parquet(output_path(spark, data_dir, "named_batch_unreadable"))
-    good = rows.where(F.col("parsed_ok"))
-    p = score_library(good, classifier(spark, data_dir))
-    return p.select("file_name", "line_no", F.col("id").alias("name"), "pred_class", max_probability("probability").alias("confidence"))
+    return rows.where("parsed_ok").select("file_name", "line_no", "name", "pred_class", "confidence")
 
 
 # ---------------------------------------------------------------- evaluation
@@ -574,7 +611,9 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     hold = holdout_predictions(spark, data_dir)
     ext = external_scored(spark, data_dir).where(F.col("prob_active").isNotNull())
     reg_internal = regressor_test_predictions(spark, data_dir)
-    hold_rows = with_bits(dedup_table(spark, data_dir).join(hold.select("activity_id"), "activity_id"), spark, data_dir)
+    # The regressor has its own split: only rows outside its training part count.
+    unseen = random_table(spark, data_dir).where("is_test").join(hold.select("activity_id"), "activity_id", "left_semi")
+    hold_rows = with_bits(unseen, spark, data_dir)
     reg_hold = regressor(spark, data_dir).transform(hold_rows.withColumn("features", features_from_bits("bits"))).select(
         "pic50", F.col("prediction").alias("pred_pic50")
     )

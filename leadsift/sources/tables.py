@@ -51,6 +51,8 @@ SCHEMAS: dict[str, StructType] = {
     ),
     "pose_lines": _schema(("line_id", L), ("path", S), ("line_no", I), ("text", S)),
     "structure_lines": _schema(("line_id", L), ("file_name", S), ("line_no", I), ("record", S)),
+    "compound_files": _schema(("file_id", L), ("file_name", S), ("content", S)),
+    "mol_records": _schema(("record_id", L), ("file_name", S), ("record_no", I), ("text", S)),
 }
 
 
@@ -97,3 +99,11 @@ def pose_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def structure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "structure_lines")
+
+
+def compound_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "compound_files")
+
+
+def mol_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "mol_records")
