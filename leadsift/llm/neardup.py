@@ -105,6 +105,16 @@ def plausible(bucket: pa.Table) -> np.ndarray:
     return (near.any(1) | (np.bincount(copies, minlength=rows) > 1))[copies]
 
 
+def likely_members(bucket: pa.Table) -> pa.Table:
+    """The plausible documents of a bucket, with a column same that is equal for buckets with equal comparisons."""
+    kept = bucket.filter(pa.array(plausible(bucket))).drop_columns("sketch")
+    if bucket["i"][0] == bucket["j"][0]:
+        same = mixed(kept["doc_id"].to_numpy().astype(np.uint64)).sum(dtype=np.uint64, keepdims=True)
+    else:  # only pairs across the two blocks count, which other buckets deal out differently
+        same = mixed(np.array([bucket["path"][0].as_py()]).view(np.uint64) + _U(bucket["i"][0].as_py() << 32 | bucket["j"][0].as_py()))
+    return kept.append_column("same", pa.array(np.repeat(same.view(np.int64), len(kept))))
+
+
 def hash_of(hashes: np.ndarray) -> int:
     """One hash of a short run of word hashes."""
     return int(mixed(np.bitwise_xor.reduce(mixed(hashes + np.arange(1, len(hashes) + 1, dtype=np.uint64)), keepdims=True))[0])
@@ -243,8 +253,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "block").alias("i"), F.greatest(k, "block").alias("j")))
     dealt = small.withColumns({"blocks": blocks, "block": block}).select("doc_id", "path", "block", F.inline(pairs))
     sketched = dealt.join(sets.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id")
-    kept = _by_bucket(sketched, lambda bucket: bucket.filter(pa.array(plausible(bucket))).drop_columns("sketch"), "doc_id bigint, path bigint, block int, i int, j int")
-    members = written(kept, "bucket-members")
+    kept = written(_by_bucket(sketched, likely_members, "doc_id bigint, path bigint, block int, i int, j int, same bigint"), "likely-members")
+    # Small groups meet in most runs: of buckets with the same documents, one is compared.
+    once = kept.groupBy("same").agg(F.min(F.struct("path", "i", "j")).alias("bucket")).select("bucket.*")
+    members = written(kept.drop("same").join(once, ["path", "i", "j"], "left_semi").select("doc_id", "path", "block", "i", "j"), "bucket-members")
     paths = members.groupBy("doc_id").agg(F.collect_set("path").alias("paths"))
     held = sets.select("doc_id", "shingles").join(paths, "doc_id").dropDuplicates(["doc_id"])
     found = _by_bucket(members.join(held, "doc_id"), lambda bucket: compare(bucket, similarity), "doc_id bigint, links bigint, least bigint")
