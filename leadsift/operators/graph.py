@@ -2,7 +2,7 @@
 
 Each molecule's atoms and bonds are gathered into two arrays with one
 shuffle keyed by molecule (a group is one molecule, so its size is bounded
-by the molecule, not by the data). All graph rounds then run as Spark
+by the molecule, not by the data). Fingerprint rounds then run as Spark
 higher-order functions on those arrays, inside the JVM, with no further
 shuffle however many rounds are needed.
 
