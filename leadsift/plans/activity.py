@@ -67,8 +67,10 @@ def activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected activity records with the first rule each breaks."""
-    return quarantined(activities(spark, data_dir))
+    """Rejected activity records with the first rule each breaks; also writes their number per rule."""
+    rejected = quarantined(activities(spark, data_dir))
+    quarantine_counts(rejected).write.parquet(output_path(spark, data_dir, "quarantine_counts"))
+    return rejected
 
 
 def quarantine_counts(quarantine: DataFrame) -> DataFrame:
@@ -148,7 +150,8 @@ def potency_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def potency_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """pIC50 of the labelled training activities."""
+    """pIC50 of the labelled training activities; also writes the number of dropped records."""
+    potency_dropped(spark, data_dir).write.parquet(output_path(spark, data_dir, "potency_dropped"))
     return potency_rows(spark, data_dir)
 
 

@@ -161,13 +161,10 @@ def class_box_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """class2: intermediate counted as inactive."""
-    d = dedup_table(spark, data_dir)
-    return d.select("activity_id", "class", collapse_label("class").alias("class2"))
-
-
-def collapsed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_collapse(spark, data_dir).groupBy("class2").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    """class2: intermediate counted as inactive; also writes the rows per class2."""
+    rows = dedup_table(spark, data_dir).select("activity_id", "class", collapse_label("class").alias("class2"))
+    rows.groupBy("class2").agg(F.count("*").alias("n")).write.parquet(output_path(spark, data_dir, "collapsed_counts"))
+    return rows
 
 
 def dedup_with_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:

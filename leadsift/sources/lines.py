@@ -8,7 +8,7 @@ aggregate keyed by file, never an ordered scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
@@ -55,6 +55,17 @@ def atom_records(lines: DataFrame, text: str, elem_start: int = 77, elem_len: in
     return parsed
 
 
+def hetero_records(atoms: DataFrame, resn: str) -> DataFrame:
+    """Fixed-width HETATM lines (target, value) of one hetero group per target, in order of atom name.
+
+    The opposite of ``atom_records``: atoms have target, name, resi, elem, x, y and z.
+    """
+    serial = F.row_number().over(Window.partitionBy("target").orderBy("name", "resi"))
+    name = F.when(F.length("elem") > 1, F.col("name")).otherwise(F.concat(F.lit(" "), "name"))
+    line = F.format_string(f"HETATM%5d %-4s {resn:>3} A%4s    %8.3f%8.3f%8.3f  1.00  0.00          %2s", serial, name, "resi", "x", "y", "z", "elem")
+    return atoms.select("target", line.alias("value"))
+
+
 def pose_files(lines: DataFrame) -> DataFrame:
     """Lines of pose files with ligand = path without the pose suffix and name = its last path part."""
     p = lines.where(F.col("path").endswith(POSE_SUFFIX))

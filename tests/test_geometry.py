@@ -8,6 +8,7 @@ import numpy as np
 
 from leadsift.operators.geometry import apply_transform, superpose
 from leadsift.plans.receptor import contacts
+from leadsift.sources.lines import atom_records, hetero_records
 
 REC_COLS = "structure string, line_no int, rec string, name string, resn string, chain string, resi string, elem string, x double, y double, z double"
 LIG_COLS = "ligand string, line_no int, name string, elem string, x double, y double, z double, structure string"
@@ -69,3 +70,11 @@ def test_superposition_recovers_rotation(spark):
     f = fit.first()
     rot = np.array([[f[f"r{i}{j}"] for j in (1, 2, 3)] for i in (1, 2, 3)])
     assert abs(np.linalg.det(rot) - 1.0) < 1e-9
+
+
+def test_hetero_records_read_back(spark):
+    atoms = [("t", "CHA", "501", "C", 1.25, -20.5, 103.125), ("t", "FE", "501", "FE", -0.001, 0.0, 7.0)]
+    lines = hetero_records(spark.createDataFrame(atoms, "target string, name string, resi string, elem string, x double, y double, z double"), "HEM")
+    read = atom_records(lines, "value").orderBy("name")
+    assert [tuple(r) for r in read.select("target", "name", "resi", "elem", "x", "y", "z").collect()] == atoms
+    assert {r.resn for r in read.collect()} == {"HEM"}
