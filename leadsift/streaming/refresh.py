@@ -151,18 +151,19 @@ def screen_new_lines(
     """Score library lines of newly arrived files with ``model`` and append the predictions.
 
     ``fingerprints`` maps ``_lookup_smiles`` to ``bits`` (static). The sink is a
-    file sink, so each processed file's rows are written exactly once.
+    file sink, so each processed file's rows are written exactly once; lines
+    that are delivered again are left out by their line_id.
     """
-    from leadsift.operators.learn import features_from_bits, positive_probability
+    from leadsift.operators.learn import positive_probability, with_sparse_features
     from leadsift.functions.potency import threshold_class
 
-    lines = _stream(spark, source_dir, "library_lines", files_per_batch)
+    lines = _stream(spark, source_dir, "library_lines", files_per_batch).dropDuplicates(["line_id"])
     lib = read_library(lines)
     j = lib.join(fingerprints, lib["smiles"] == fingerprints["_lookup_smiles"], "left")
     j = j.withColumn("parsed_ok", F.col("_lookup_smiles").isNotNull()).withColumn(
         "bits", F.coalesce("bits", F.array().cast("array<int>"))
     )
-    scored = model.transform(j.withColumn("features", features_from_bits("bits")))
+    scored = model.transform(with_sparse_features(j))
     out = scored.select(
         "file_name", "line_no", "id", "smiles", "parsed_ok",
         positive_probability("probability").alias("prob_active"),
