@@ -169,8 +169,19 @@ def overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
+def least_linked(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The least id that chains of links lead to from each row; a row's links are followed once."""
+    least, left = ids.copy(), linked.any(1)
+    for first in np.argsort(ids, kind="stable"):
+        new = np.array([first] if left[first] else [], np.int64)
+        while len(new):
+            least[new], left[new] = ids[first], False
+            new = np.flatnonzero(linked[new].any(0) & left)
+    return least
+
+
 def compare(bucket: pa.Table, similarity: float) -> pa.Table:
-    """Documents of a bucket with links, their number of links and the least document each links to.
+    """Documents of a bucket with links, their number of links and the least document that chains of links lead to.
 
     A pair that shares several buckets counts in the one with the least path only. In a pair of
     blocks only pairs across the blocks count.
@@ -193,9 +204,8 @@ def compare(bucket: pa.Table, similarity: float) -> pa.Table:
         if len(rows) > 1:
             linked[np.ix_(rows, rows)] = False
     degree = linked.sum(1)
-    least = np.where(linked, ids, np.iinfo(np.int64).max).min(1)
     some = degree > 0
-    return pa.table({"doc_id": ids[some], "links": degree[some], "least": least[some]})
+    return pa.table({"doc_id": ids[some], "links": degree[some], "least": least_linked(linked, ids)[some]})
 
 
 def _by_bucket(members: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
