@@ -21,18 +21,25 @@ LEAST_LITERAL = 4
 #: Share of a question's template words that must agree in place.
 LEAST_SHARE = 0.6
 
-SPACES = "[ \\t\\n\\x0B\\f\\r]+"
+SPACE = " \\t\\n\\x0B\\f\\r"
+SPACES = f"[{SPACE}]+"
+SIGNS = "[.,;:!?\"'()]+"
 NUMBER, UNIT, NAME = "⟨number⟩", "⟨unit⟩", "⟨name⟩"
 UNITS = "mm|cm|m|km|mg|g|kg|t|ml|l|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inch(?:es)?|pounds?|dollars?|euros?|cents?|percent|%"
 
 
 def template(text: Column) -> Column:
-    """The template words of a text; as many as it has words, so places stay comparable."""
+    """The template words of a text. Signs that stand alone are no words."""
     # A capitalised word inside a sentence is a name.
     named = F.regexp_replace(text, "(?<=[\\p{L}\\p{N},;] )\\p{Lu}\\p{Ll}+", NAME)
     numbered = F.regexp_replace(named, "[+-]?[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
     united = F.regexp_replace(numbered, f"(?<={NUMBER} ?)(?:{UNITS})(?![\\p{{L}}\\p{{N}}])", UNIT)
-    return F.split(F.lower(F.regexp_replace(united, "[.,;:!?\"'()]+", "")), SPACES)
+    return F.array_remove(F.split(F.lower(F.regexp_replace(united, SIGNS, "")), SPACES), "")
+
+
+def own_words(text: Column) -> Column:
+    """The words of a text as they stand, without signs around them, each at the place of its template word."""
+    return F.array_remove(F.split(F.regexp_replace(text, f"(?<![^{SPACE}]){SIGNS}|{SIGNS}(?![^{SPACE}])", ""), SPACES), "")
 
 
 def windows(words: Column, stride: int) -> Column:
@@ -54,7 +61,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     are too short to tell and never match; null and empty texts match nothing; repeated rows add
     nothing; other columns are ignored.
     """
-    questions = written(benchmark.select("item_id", template(F.col("text")).alias("question"), F.split("text", SPACES).alias("values")).dropDuplicates(["item_id"]), "questions")
+    questions = written(benchmark.select("item_id", template(F.col("text")).alias("question"), own_words(F.col("text")).alias("values")).dropDuplicates(["item_id"]), "questions")
     literal = F.size(F.filter(F.slice("question", F.col("w.at") + 1, WINDOW), lambda x: ~is_slot(x))) >= LEAST_LITERAL
     known = questions.select("item_id", "question", F.explode(windows(F.col("question"), 1)).alias("w")).filter(literal)
     known = written(known.select("item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash")), "question-windows")
@@ -76,7 +83,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = F.filter(F.arrays_zip("question", "values", along("doc_template").alias("here"), along("doc_words").alias("own")), lambda x: x["question"] == x["here"])
     slots = F.transform(F.filter("pairs", lambda x: is_slot(x["question"])), lambda x: F.struct(x["values"].alias("asked"), x["own"].alias("own")))
     return (
-        texts.select("doc_id", template(F.col("text")).alias("doc_template"), F.split("text", SPACES).alias("doc_words"))
+        texts.select("doc_id", template(F.col("text")).alias("doc_template"), own_words(F.col("text")).alias("doc_words"))
         .join(found, "doc_id")
         .join(questions, "item_id")
         .select("doc_id", "item_id", "at", F.size("question").alias("n"), pairs.alias("pairs"))

@@ -137,6 +137,14 @@ def test_benchmark_leaks_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.exact) for r in found.collect()} == {(1, 7, True), (2, 7, False)}
 
 
+def test_benchmark_leaks_after_signs_that_stand_alone(spark):
+    # Made-up question with a repeated number, and copies among and with signs set apart by spaces.
+    asked = "a farmer sells 12 crates of ripe plums each day and keeps 12, how many are left?"
+    rows = [(1, "text before ... and , more ? " + asked), (2, "... " + asked.replace(",", " ,").replace("?", " ?"))]
+    found = decontaminate.leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, asked), (8, "... " + asked)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.at, r.share, r.exact) for r in found.collect()} == {(d, i, at, 1.0, True) for d, at in ((1, 4), (2, 0)) for i in (7, 8)}
+
+
 def test_preference_segments(spark):
     # Made-up turns: a shared question, two answers; a second pair without a rejected side.
     rows = [(1, s, 0, "user", "Why?") for s in preferences.SIDES] + [(1, "chosen", 1, "assistant", "Because <|end|>"), (1, "rejected", 1, "assistant", None), (2, "chosen", 0, None, "x"), (None, "chosen", 0, "user", "x")]
