@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from leadsift.session import written
 
 WINDOW = 8
-#: Documents give every third window, questions all: a shared run of ten words always has a common one.
-STRIDE = 3
-#: Words of a window that must not be placeholders.
+#: Words of a window that must not be placeholders. Questions without such a window are found by their own words.
 LEAST_LITERAL = 4
 #: Share of a question's template words that must agree in place.
 LEAST_SHARE = 0.6
@@ -42,9 +40,9 @@ def own_words(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, f"(?<![^{SPACE}]){SIGNS}|{SIGNS}(?![^{SPACE}])", ""), SPACES), "")
 
 
-def windows(words: Column, stride: int) -> Column:
-    """Place and hash of every ``stride``-th window that has enough literal words."""
-    places = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(stride)))
+def windows(words: Column) -> Column:
+    """Place and hash of every window."""
+    places = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW))
     return F.transform(places, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash")))
 
 
@@ -56,31 +54,37 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark question, word for word or with other values.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns one row per document and
-    question: doc_id, item_id, at (first word of the question's place), share (of template words
-    that agree) and exact (all values are the question's own). Questions of fewer than eight words
+    question: doc_id, item_id, at (first word of the question's place, below 0 if the document starts
+    inside the question), share (of template words that agree) and exact (all values are the
+    question's own). Questions of fewer than eight words
     are too short to tell and never match; null and empty texts match nothing; repeated rows add
     nothing; other columns are ignored.
     """
-    questions = written(benchmark.select("item_id", template(F.col("text")).alias("question"), own_words(F.col("text")).alias("values")).dropDuplicates(["item_id"]), "questions")
-    literal = F.size(F.filter(F.slice("question", F.col("w.at") + 1, WINDOW), lambda x: ~is_slot(x))) >= LEAST_LITERAL
-    known = questions.select("item_id", "question", F.explode(windows(F.col("question"), 1)).alias("w")).filter(literal)
-    known = written(known.select("item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash")), "question-windows")
-
-    found = (
-        docs.select("doc_id", template(F.col("text")).alias("words"))
-        .select("doc_id", F.inline(windows(F.col("words"), STRIDE)))
-        .join(known, "hash")
-        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at"))
-        .filter("at >= 0")
-        .distinct()
-    )
+    questions = benchmark.select("item_id", "text", template(F.col("text")).alias("question"), own_words(F.col("text")).alias("values"))
+    questions = written(questions.dropDuplicates(["item_id"]), "questions")
+    # Inside a sentence the question's first word may look like a name.
+    inside = template(F.concat(F.lit("a "), "text"))
+    forms = questions.select("item_id", F.explode(F.array("question", F.slice(inside, 2, F.size("question")))).alias("form"))
+    literal = F.size(F.filter(F.slice("form", F.col("at") + 1, WINDOW), lambda x: ~is_slot(x))) >= LEAST_LITERAL
+    known = forms.select("item_id", "form", F.inline(windows(F.col("form")))).filter(literal)
+    known = written(known.select("item_id", F.col("at").alias("item_at"), "hash").distinct(), "question-windows")
+    rest = questions.join(known, "item_id", "left_anti").select("item_id", F.inline(windows(F.col("values"))))
+    rest = written(rest.withColumnRenamed("at", "item_at"), "own-windows")
+
+    def places(words: Column, wanted: DataFrame) -> DataFrame:
+        seen = docs.select("doc_id", words.alias("words")).select("doc_id", F.inline(windows(F.col("words"))))
+        return seen.join(wanted, "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at"))
+
+    found = places(template(F.col("text")), known).unionByName(places(own_words(F.col("text")), rest)).distinct()
     found = written(found, "question-places")
     texts = docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
 
-    def along(column: str) -> Column:
-        return F.slice(F.col(column), F.col("at") + 1, F.size("question"))
+    def along(column: str, at: Column) -> Column:
+        return F.slice(F.col(column), F.greatest(at, F.lit(0)) + 1, F.size("question"))
 
-    pairs = F.filter(F.arrays_zip("question", "values", along("doc_template").alias("here"), along("doc_words").alias("own")), lambda x: x["question"] == x["here"])
+    asked = [along(c, -F.col("at")).alias(c) for c in ("question", "values")]
+    here = [along(c, F.col("at")).alias(name) for c, name in (("doc_template", "here"), ("doc_words", "own"))]
+    pairs = F.filter(F.arrays_zip(*asked, *here), lambda x: x["question"] == x["here"])
     slots = F.transform(F.filter("pairs", lambda x: is_slot(x["question"])), lambda x: F.struct(x["values"].alias("asked"), x["own"].alias("own")))
     return (
         texts.select("doc_id", template(F.col("text")).alias("doc_template"), own_words(F.col("text")).alias("doc_words"))

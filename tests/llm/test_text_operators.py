@@ -145,6 +145,14 @@ def test_benchmark_leaks_after_signs_that_stand_alone(spark):
     assert {(r.doc_id, r.item_id, r.at, r.share, r.exact) for r in found.collect()} == {(d, i, at, 1.0, True) for d, at in ((1, 4), (2, 0)) for i in (7, 8)}
 
 
+def test_benchmark_leaks_of_short_cut_and_name_rich_questions(spark):
+    # Made-up questions: eight words, one that documents cut off at their start, and one of names and numbers.
+    asked = {1: "Which river flows past the old salt mill?", 2: "please tell how many ripe plums the farmer sells on a dry day", 3: "Anna 12 Bob 13 Carl 14 Dora 15 Emil 16"}
+    rows = [(10 * k + i, "so " * k + text) for i, text in asked.items() for k in range(4)] + [(100, asked[2].split(" ", 2)[2]), (101, asked[3].replace("1", "2"))]
+    found = decontaminate.leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*asked.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.at, r.exact) for r in found.collect()} == {(10 * k + i, i, k, True) for i in asked for k in range(4)} | {(100, 2, -2, True)}
+
+
 def test_preference_segments(spark):
     # Made-up turns: a shared question, two answers; a second pair without a rejected side.
     rows = [(1, s, 0, "user", "Why?") for s in preferences.SIDES] + [(1, "chosen", 1, "assistant", "Because <|end|>"), (1, "rejected", 1, "assistant", None), (2, "chosen", 0, None, "x"), (None, "chosen", 0, "user", "x")]
