@@ -30,9 +30,11 @@ LAYOUTS = 1000
 #: Elements that start a block of their own; all others are part of the text around them.
 BLOCKS = "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 #: Elements whose content is never text of the page.
-HIDDEN = "button canvas datalist form head iframe math noscript object script select style svg template textarea title".split()
+HIDDEN = "annotation annotation-xml button canvas datalist iframe noscript object script select style svg template textarea title".split()
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 VOID = {"hr"}
+#: Hidden elements that end where another of their kind starts.
+FLAT = {"button", "select"}
 #: An element on the left ends where one on the right starts.
 ENDED_BY = {"p": set(BLOCKS), "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr", "tbody"}, "th": {"td", "th", "tr", "tbody"}}
 #: Parts of class, id and role names that pages use to name their blocks.
@@ -50,37 +52,84 @@ def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return np.minimum(part / whole * BINS, BINS - 1)
 
 
+def tags_of(html: str) -> list[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it is an end tag, and attributes of each tag; comments and raw elements count whole, without a name."""
+    tags, at = [], 0
+    for tag in _TAG.finditer(html):
+        if tag.start() < at:
+            continue
+        name, closes, at = (tag[2] or "").lower(), bool(tag[1]), tag.end()
+        if name in RAW:
+            if not closes:
+                end = re.compile(f"</{name}\\b[^>]*>", re.I).search(html, at)
+                at = end.end() if end else len(html)
+            name = ""
+        tags.append((tag.start(), at, name, closes, tag[3] or ""))
+    return tags
+
+
+def ended(tags: list[tuple[int, int, str, bool, str]]) -> set[int]:
+    """Starts of the hidden elements that have an end tag."""
+    begun: dict[str, list[int]] = {}
+    found = set()
+    for start, _, name, closes, attributes in tags:
+        if name in HIDDEN:
+            same = begun.setdefault(name, [])
+            if closes:
+                found.update(same[-1:])
+                del same[-1:]
+            elif not attributes.endswith("/"):
+                if name in FLAT:
+                    same.clear()
+                same.append(start)
+    return found
+
+
 class Page:
-    """Blocks of a page in order of their start, and its text with the block of each piece."""
+    """Blocks of a page in order of their start, and its text with the block of each piece.
+
+    A hidden element ends at its end tag or with the block around it; without an end tag it ends
+    where the next block starts or ends, or at a hidden element that has one.
+    """
 
     def __init__(self, html: str):
         self.tags, self.parents, self.names = ["body"], [-1], [()]
         self.pieces: list[tuple[int, str, bool]] = []
-        stack, link, hidden, at = [0], False, [], 0
-        for tag in _TAG.finditer(html):
-            if tag.start() < at:
-                continue
-            if tag.start() > at and not hidden:
-                self.pieces.append((stack[-1], html[at : tag.start()], link))
-            at = tag.end()
-            if tag[2] is None:
-                continue
-            name, closes = tag[2].lower(), bool(tag[1])
+        # Open hidden elements with the blocks inside them, and whether one without an end tag is open.
+        hidden: list[str] = []
+        stack, link, loose, at = [0], False, False, 0
+        tags = tags_of(html)
+        whole = ended(tags)
+        for start, end, name, closes, attributes in tags:
+            if start > at and not hidden and not loose:
+                self.pieces.append((stack[-1], html[at:start], link))
+            at = end
             if name in HIDDEN:
-                if name in RAW and not closes:
-                    end = re.compile(f"</{name}\\b[^>]*>", re.I).search(html, at)
-                    at = end.end() if end else len(html)
-                elif closes and name in hidden:
-                    del hidden[hidden.index(name) :]
-                elif not closes and not tag[3].endswith("/"):
+                if closes and name in hidden:
+                    del hidden[len(hidden) - 1 - hidden[::-1].index(name) :]
+                elif start in whole:
                     hidden.append(name)
+                    loose = False
+                elif not closes and not attributes.endswith("/"):
+                    loose = True
                 continue
             if name == "a":
                 link = not closes
             elif name == "br":
                 self.pieces.append((stack[-1], " ", False))
-            if name not in _TAGS or hidden:
+            if name not in _TAGS:
                 continue
+            loose = False
+            if hidden:
+                if not closes:
+                    hidden += [name] if name not in VOID else []
+                    continue
+                if name in hidden:
+                    del hidden[len(hidden) - 1 - hidden[::-1].index(name) :]
+                    continue
+                if all(self.tags[i] != name for i in stack[1:]):
+                    continue
+                hidden.clear()
             if closes:
                 same = [i for i in stack[1:] if self.tags[i] == name]
                 if same:
@@ -90,11 +139,11 @@ class Page:
                     stack.pop()
                 self.parents.append(stack[-1])
                 self.tags.append(name)
-                found = {n.lower() for a in _ATTRIBUTE.findall(tag[3]) for n in _NAME.findall(a)}
+                found = {n.lower() for a in _ATTRIBUTE.findall(attributes) for n in _NAME.findall(a)}
                 self.names.append(tuple(_NAMES[n] for n in found if n in _NAMES))
                 if name not in VOID:
                     stack.append(len(self.tags) - 1)
-        if at < len(html) and not hidden:
+        if at < len(html) and not hidden and not loose:
             self.pieces.append((stack[-1], html[at:], link))
 
     def text(self, kept: np.ndarray) -> str:
@@ -166,7 +215,7 @@ def decoded(parents: list[int], odds: np.ndarray) -> np.ndarray:
 #: Frames of layouts: each is (opening tags, closing tags). Frames of articles, and of all that surrounds them.
 ARTICLES = ["article", "main|article", "div content", "div main|div post", "section story", "main", "div entry-content", "div", "main|div", "div article-body", "div text", "article post|div content", "table|tr|td", "body"]
 MENUS = ["nav|ul", "div menu|ul", "div navbar", "ul nav", "header|nav", "header", "div header", "footer|ul", "div links", "ol breadcrumb", "div pagination", "div share", "div tags", "div|ul", "aside|ul", "div related|ul"]
-ASIDES = ["div ad", "aside", "div sidebar", "div cookie-notice", "div notice", "div banner", "footer", "div footer", "div promo", "div newsletter", "div related", "div widget", "div sponsored", "div legal", "div disclaimer", "header", "section teaser", "div ads", "div consent", "div advert"]
+ASIDES = ["div ad", "aside", "div sidebar", "div cookie-notice", "div notice", "div banner", "footer", "div footer", "div promo", "div newsletter", "div related", "div widget", "div sponsored", "div legal", "div disclaimer", "header", "section teaser", "div ads", "div consent", "div advert", "form", "form search", "form newsletter", "div login|form"]
 COMMENTS = ["section comments|div comment", "div comments|ul|li", "ol comments|li comment", "div respond|div reply", "div comment"]
 
 
@@ -204,7 +253,7 @@ def layout(draw: random.Random, texts: list[str]) -> tuple[str, str]:
     comments = "".join(framed(draw.choice(COMMENTS), f"<p>{some(3, 50)}</p>") for _ in range(draw.choice([0, 0, 1, 3])))
     inside = draw.random() < 0.5
     page = around(4) + framed(draw.choice(ARTICLES), "".join(parts) + comments * inside) + comments * (not inside) + around(3)
-    return f"<html><body>{framed(draw.choice(['body', 'body', 'div', 'div top']), page)}</body></html>", mark
+    return f"<html><body>{framed(draw.choice(['body', 'body', 'div', 'div top', 'form']), page)}</body></html>", mark
 
 
 def train(texts: list[str], layouts: int = LAYOUTS) -> BoostedTrees:

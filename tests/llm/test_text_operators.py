@@ -181,3 +181,19 @@ def test_main_text_of_pages(spark):
     page = f"<html><head><title>x</title><script>var a='</p>';</script></head><body><nav><ul><li><a href=/>Home</a></li><li><a href=/b>Shop</a></li></ul></nav>{article}<footer>&copy; us</footer></body></html>"
     found = {r.page_id: r.text for r in html.main_text(spark.createDataFrame([(1, "u", page), (2, "u", None), (3, None, "")], "page_id long, url string, html string")).collect()}
     assert found == {1: "Plums & pears Both grow well in cool, wet years, as the farmers say. They keep until spring, if stored well.", 2: "", 3: ""}
+
+
+def test_main_text_of_pages_with_open_elements(spark):
+    # Made-up pages: end tags left out, the whole body in a form, and a formula.
+    first, last = "Both grow well in cool, wet years, as the farmers of the valley say.", "They keep until spring, if stored well, and taste best in March."
+    article = f"<article><p>{first}</p>{{}}<p>{last}</p></article>"
+    pages = [
+        f"<html><head><title>x</title><body>{article.format('')}",
+        f"<head><meta name=a>{article.format('')}",
+        f"<body><form action=/><input type=hidden>{article.format('')}</form></body>",
+        *(f"<body><div><{x}>Go</div>{article.format('')}" for x in ("button", "select><option", "svg")),
+        f"<body><button>Go{article.format('<button><div>Share</div></button>')}",
+        f"<body>{article.format('<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds, as shown.</p>')}",
+    ]
+    found = {r.page_id: r.text for r in html.main_text(spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{first} So x=2 holds, as shown. {last}" if "math" in p else f"{first} {last}" for i, p in enumerate(pages)}
