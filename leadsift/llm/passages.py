@@ -8,7 +8,9 @@ passage, re-sorts the suffixes stably by that byte and updates the lengths of th
 prefixes. Suffixes that share 50 bytes or more then stand side by side.
 
 Equal passages are counted once: only the earliest document's copy is sorted, so text that a large
-share of the corpus repeats does not gather in one task.
+share of the corpus repeats does not gather in one task. A short template with other text around it
+makes ever more distinct passages around one anchor; beyond a fixed number their strings are counted
+one by one, so that no task has to hold them together.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ ANCHOR = 20
 #: Places at which an anchor can lie in a string, and the bytes around an anchor that such strings cover.
 PLACES = LENGTH - ANCHOR + 1
 SPAN = LENGTH + PLACES - 1
-#: Passages sorted together, as long as no group of one anchor is larger.
+#: Passages sorted together; anchors that occur more often are not sorted.
 TOGETHER = 50_000
 
 _U = np.uint64
@@ -96,7 +98,7 @@ def shared_strings(passages: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def _cut(places: DataFrame) -> DataFrame:
-    """The passage around each anchor: doc_id, anchor, at (its first byte in the text) and bytes, shifted by one with 0 outside."""
+    """The passage around each anchor: doc_id, anchor, many, at (its first byte in the text) and bytes, shifted by one with 0 outside."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
@@ -104,9 +106,9 @@ def _cut(places: DataFrame) -> DataFrame:
                 text = np.pad(texts.data[texts.offsets[i] : texts.offsets[i + 1]].astype("<u2") + 1, SPAN)
                 at = np.array([p["at"] for p in found]) - PLACES + 1
                 cut = [text[a : a + SPAN].tobytes() for a in (at + SPAN).tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array([doc] * len(at), pa.int64()), pa.array([p["anchor"] for p in found], pa.int64()), pa.array(at), pa.array(cut, pa.binary())], names=["doc_id", "anchor", "at", "passage"])
+                yield pa.RecordBatch.from_arrays([pa.array([doc] * len(at), pa.int64()), pa.array([p["anchor"] for p in found], pa.int64()), pa.array([p["many"] for p in found], pa.bool_()), pa.array(at), pa.array(cut, pa.binary())], names=["doc_id", "anchor", "many", "at", "passage"])
 
-    return places.mapInArrow(run, "doc_id bigint, anchor bigint, at bigint, passage binary")
+    return places.mapInArrow(run, "doc_id bigint, anchor bigint, many boolean, at bigint, passage binary")
 
 
 def _sorted_groups(firsts: DataFrame) -> DataFrame:
@@ -136,6 +138,15 @@ def _sorted_groups(firsts: DataFrame) -> DataFrame:
     return firsts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "passage binary, starts array<int>")
 
 
+def _counted_strings(firsts: DataFrame) -> DataFrame:
+    """The same as ``_sorted_groups`` for groups of any size, at the cost of moving every string."""
+    at = F.sequence(F.lit(0), F.lit(PLACES - 1))
+    strings = F.transform(at, lambda s: F.substring(F.col("passage"), 2 * s + 1, F.lit(2 * LENGTH)))
+    strings = firsts.select("passage", "first", F.posexplode(strings).alias("start", "string"))
+    least = strings.groupBy("string").agg(F.min("first").alias("least"), F.max("first").alias("last")).filter("least < last")
+    return strings.join(least, "string").filter("first > least").groupBy("passage").agg(F.collect_list("start").alias("starts"))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Every text without the bytes that an earlier document already has.
 
@@ -153,12 +164,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([texts.rows.column("doc_id").take(pa.array(row)), pa.array(at), pa.array(anchor)], names=["doc_id", "at", "anchor"])
 
     found = docs.mapInArrow(find, "doc_id bigint, at bigint, anchor bigint")
-    several = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("anchor")
-    places = found.join(several, "anchor", "left_semi").distinct().groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
+    several = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), (F.count("*") > TOGETHER).alias("many")).filter("a < b").select("anchor", "many")
+    places = found.join(several, "anchor").distinct().groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor", "many")).alias("places"))
     passages = written(_cut(docs.join(places, "doc_id")), "passages")
 
-    firsts = written(passages.groupBy("anchor", "passage").agg(F.min("doc_id").alias("first")), "distinct-passages")
-    partly = written(_sorted_groups(firsts), "repeated-strings")
+    firsts = written(passages.groupBy("anchor", "many", "passage").agg(F.min("doc_id").alias("first")), "distinct-passages")
+    partly = written(_sorted_groups(firsts.filter("not many")).unionByName(_counted_strings(firsts.filter("many"))), "repeated-strings")
     everywhere = F.sequence(F.lit(0), F.lit(PLACES - 1))
     known = firsts.join(partly, "passage", "left")
     starts = F.when(F.col("doc_id") > F.col("first"), everywhere).otherwise(F.col("starts"))

@@ -82,6 +82,23 @@ def test_language_model_base_score_and_normalisation(docs, texts):
     assert np.allclose(np.exp(bilinear.train(np.array([[5.0, 1, 0], [0, 2, 2], [1, 1, 1]]), steps=50)).sum(1), 1)
 
 
+def test_repeated_passages_around_a_common_template(spark, monkeypatch):
+    # Made-up texts: a template of 36 bytes with other text around it, in part repeated; the limit is lowered to fit them.
+    draw = random.Random(8)
+    ends = [_prose(draw, 12) for _ in range(6)]
+    texts = {i: f"{_prose(draw, 12)} read more about this on our pages, {ends[i % 6] if i % 3 else _prose(draw, 12)}" for i in range(40)}
+    sizes, sort = [], passages._sorted_groups
+
+    def sorted_groups(firsts):
+        sizes.extend(r["count"] for r in firsts.groupBy("anchor").count().collect())
+        return sort(firsts)
+
+    monkeypatch.setattr(passages, "TOGETHER", 10)
+    monkeypatch.setattr(passages, "_sorted_groups", sorted_groups)
+    test_repeated_passages(spark.createDataFrame([*texts.items()], "doc_id long, text string"), texts)
+    assert 0 < max(sizes) <= 10
+
+
 def test_repeated_passages(docs, texts):
     seen = {}
     found = {r.doc_id: r for r in passages.without_repeats(docs).collect()}
