@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsift.llm.best import SCHEMA, Best, batches, best_entries
 from leadsift.llm.words import FOLD, Texts, span_hashes, text_slices
+from leadsift.operators.best import SCHEMA, Best, batches, best_entries
 from leadsift.session import written
 
 BEST = 50

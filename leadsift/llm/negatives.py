@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsift.llm.best import NONE, SCHEMA, Best, batches, best_entries
 from leadsift.llm.nearest import distances
 from leadsift.llm.vectors import QUERIES_AT_ONCE, SLICE_ROWS, Vectors, exact_kind, integer_vectors, matrix
+from leadsift.operators.best import SCHEMA, Best, batches, best_entries, lowest
 from leadsift.session import written
 
 POSITIVES = 5
@@ -174,7 +174,7 @@ def hard_negatives(table: DataFrame, anchors: DataFrame, key: str = "vec_id", ve
     def mined(batch: DataFrame) -> DataFrame:
         part = batch.toArrow()
         ids, label, whole = part["id"].to_numpy(), part["label"].to_numpy(), matrix(part["vector"], vectors.width)
-        everything = np.full((len(ids), 1), NONE), np.full((len(ids), 1), np.iinfo(np.int64).max)
+        everything = np.full((len(ids), 1), lowest(int)), np.full((len(ids), 1), np.iinfo(np.int64).max)
         found = windowed(vectors, Anchors(ids, label, whole, *everything), POSITIVES, True).toArrow()
         row, place, positive, score = (found[c].to_numpy() for c in ("row", "rank", "id", "score"))
         lowest, highest = np.ones((len(ids), POSITIVES), np.int64), np.zeros((len(ids), POSITIVES), np.int64)
