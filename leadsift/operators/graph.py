@@ -27,12 +27,9 @@ FINGERPRINT_RADIUS = 2
 
 
 def molecule_graphs(molecules: DataFrame, atoms: DataFrame, bonds: DataFrame) -> DataFrame:
-    """One row per molecule: mol_key, atoms (sorted by atom_idx), bonds, idx, adjacency, parsed_ok.
+    """One row per molecule: mol_key, atoms (sorted by atom_idx), bonds and the columns of ``with_neighbours``.
 
-    Repeated atom or bond rows (exact copies) count once. ``parsed_ok`` is
-    true when the molecule has at least one atom and every bond names atoms
-    that exist. ``adj`` lists, per atom position, its neighbours as
-    (bond order, 1-based neighbour position); bonds to missing atoms are left out.
+    Repeated atom or bond rows (exact copies) count once.
     """
     a = atoms.groupBy("mol_key").agg(
         F.array_sort(
@@ -48,6 +45,17 @@ def molecule_graphs(molecules: DataFrame, atoms: DataFrame, bonds: DataFrame) ->
         F.coalesce("atoms", empty_atoms).alias("atoms"),
         F.coalesce("bonds", empty_bonds).alias("bonds"),
     )
+    return with_neighbours(g)
+
+
+def with_neighbours(g: DataFrame) -> DataFrame:
+    """Graphs (atoms, bonds) with idx, parsed_ok and adj.
+
+    ``parsed_ok`` is true when the molecule has at least one atom and every
+    bond names atoms that exist. ``adj`` lists, per atom position, its
+    neighbours as (bond order, 1-based neighbour position); bonds to missing
+    atoms are left out.
+    """
     g = g.withColumn("idx", F.transform("atoms", lambda x: x.atom_idx))
     g = g.withColumn(
         "parsed_ok",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -36,10 +37,10 @@ def features_from_bits(bits: str | Column, n_bits: int = FINGERPRINT_BITS) -> Co
     return array_to_vector(bits_to_dense(bits, n_bits))
 
 
-def with_sparse_features(df: DataFrame, bits: str = "bits", n_bits: int = FINGERPRINT_BITS) -> DataFrame:
-    """``df`` with the on-bits as a sparse 0/1 vector in column features."""
+def with_sparse_features(df: DataFrame, bits: str = "bits", kept: Sequence[int] = range(FINGERPRINT_BITS)) -> DataFrame:
+    """``df`` with the on-bits as a sparse 0/1 vector in column features; feature i is the bit ``kept[i]``."""
     words = df.withColumn("_words", F.col(bits).cast("array<string>"))
-    counts = CountVectorizerModel.from_vocabulary([str(i) for i in range(n_bits)], inputCol="_words", outputCol="features")
+    counts = CountVectorizerModel.from_vocabulary([str(i) for i in kept], inputCol="_words", outputCol="features")
     return counts.setBinary(True).transform(words).drop("_words")
 
 

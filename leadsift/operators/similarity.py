@@ -1,19 +1,8 @@
-"""Set-similarity and nearest-neighbour joins over fingerprint bit sets.
+"""Nearest-neighbour searches over fingerprint bit sets and descriptor vectors.
 
-Exact searches use prefix filtering. Bits are ordered globally from rarest
-to most common among the references, and every set is rewritten as its
-sorted list of bit ranks. Two sets whose overlap is at least a are certain
-to share a rank within their first |A| - a + 1 and |B| - a + 1 ranks, so a
-search for "similarity at least t" (or "distance at most r") only joins
-those short prefixes of rare bits, never the common bits that almost every
-molecule holds. The bound is loosened round by round for the queries that
-are not settled yet; a query is settled once the candidates inside the
-bound decide its answer, which is then exact. References that share no bit
-with a query all look alike to it (similarity 0, or a distance that only
-depends on their size), so the best of them are a fixed, short list added
-to every query as literal candidates - there is no cross join. The
-approximate search bands MinHash signatures so that only references landing
-in a common band bucket with the query are compared.
+The exact set searches are those of ``operators.sets``. The approximate search bands MinHash signatures
+so that only references landing in a common band bucket with the query are compared. Descriptor vectors
+are searched exactly on an expanding grid.
 """
 
 from __future__ import annotations
@@ -21,114 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadsift.operators.sets import nearest_sets
 from leadsift.session import written
 
-# Bits are small non-negative integers (fingerprint positions); the rank table is a literal array.
-MAX_BIT = 1 << 20
-# Similarity bounds of the exact Tanimoto search, loosest last (0 = any shared bit).
-TANIMOTO_STEPS = (0.6, 0.3, 0.0)
-# First distance bound (squared Euclidean = differing bits) of the exact k-nearest search; doubled each round.
-FIRST_RADIUS = 32
-
-
-def _sized(df: DataFrame, key: str, bits: str, prefix: str) -> DataFrame:
-    return df.select(F.col(key).alias(f"{prefix}id"), F.col(bits).alias(f"{prefix}bits"), F.size(bits).alias(f"{prefix}n"))
-
-
-def rarity_order(refs: DataFrame, bits: str) -> Column:
-    """A function bits -> ranks ordering bits by (count among ``refs``, bit), as a literal lookup.
-
-    The count table has one row per distinct bit, so it is bounded by the bit
-    width (2048 for fingerprints), not by the data. Bits that no reference
-    holds get negative ranks, ahead of all others; they can never match.
-    """
-    counts = refs.select(F.explode(bits).alias("bit")).groupBy("bit").agg(F.count(F.lit(1)).alias("n")).collect()
-    if any(r["bit"] < 0 or r["bit"] >= MAX_BIT for r in counts):
-        raise ValueError("bits must lie in [0, 2^20)")
-    width = max((r["bit"] for r in counts), default=-1) + 1
-    seen = {r["bit"]: r["n"] for r in counts}
-    order = sorted(range(width), key=lambda b: (seen.get(b, 0), b))
-    rank = [0] * width
-    for i, b in enumerate(order):
-        rank[b] = i
-    table = F.lit(rank) if width else None
-
-    def ranks(c: Column) -> Column:
-        if table is None:
-            return F.array_sort(F.transform(c, lambda b: -1 - b))
-        return F.array_sort(F.transform(c, lambda b: F.when(b < width, F.element_at(table, b + 1)).otherwise(-1 - b)))
-
-    return ranks
-
-
-def _prefix_candidates(q: DataFrame, r: DataFrame, q_len: Column, r_len: Column, keep: Column) -> DataFrame:
-    """Pairs whose rank prefixes (lengths q_len, r_len) share a rank, each pair once, filtered by ``keep``.
-
-    q has q_id, q_n, q_rk; r has r_id, r_n, r_rk. A pair is emitted only
-    for its smallest shared prefix rank, so no deduplicating shuffle is needed.
-    """
-    qp = q.select("*", F.slice("q_rk", 1, q_len).alias("q_pre")).select("*", F.explode("q_pre").alias("tok"))
-    rp = r.select("*", F.slice("r_rk", 1, r_len).alias("r_pre")).select("*", F.explode("r_pre").alias("tok"))
-    j = qp.join(rp, "tok").where(keep)
-    return j.where(F.col("tok") == F.array_min(F.array_intersect("q_pre", "r_pre")))
-
-
-def _overlap() -> Column:
-    return F.size(F.array_intersect("q_rk", "r_rk"))
-
 
 def nearest_tanimoto(queries: DataFrame, q_key: str, refs: DataFrame, r_key: str, bits: str = "bits") -> DataFrame:
     """Per query: max Tanimoto similarity to any reference and the reference reaching it (ties: smallest key).
 
-    Similarity |A and B| / |A or B|, 0 when both are empty. Round by round
-    with bound t from ``TANIMOTO_STEPS``: every pair with similarity >= t
-    shares a rank within the first |A| - ceil(t |A|) + 1 ranks of each side
-    and has t |A| <= |B| <= |A| / t; a query whose best candidate reaches t is
-    settled. The last bound, 0, takes every pair sharing a bit, for the
-    queries that resemble no reference. A query sharing no bit with any
-    reference gets 0 and the smallest reference key (all references tie at 0).
-    Without references the neighbour is NULL.
+    Similarity |A and B| / |A or B|, 0 when both are empty. Without references it is 0 and the
+    neighbour is NULL.
     """
-    spark = queries.sparkSession
-    ranks = rarity_order(refs, bits)
-    q_all = _sized(queries, q_key, bits, "q_").select("q_id", "q_n", ranks(F.col("q_bits")).alias("q_rk"))
-    r = written(_sized(refs, r_key, bits, "r_").select("r_id", "r_n", ranks(F.col("r_bits")).alias("r_rk")), "tanimoto-refs")
-    pending = written(q_all.where(F.col("q_n") > 0), "tanimoto-queries")
-    found = []
-    eps = 1e-9
-    for t in TANIMOTO_STEPS:
-        if pending.limit(1).count() == 0:
-            break
-
-        def plen(n: Column, t: float = t) -> Column:
-            return (n - F.ceil(n * F.lit(t) - F.lit(eps)) + 1).cast("int")
-
-        if t > 0:
-            keep = (F.col("r_n") >= F.col("q_n") * t - eps) & (F.col("r_n") * t <= F.col("q_n") + eps)
-        else:
-            keep = F.lit(True)
-        cand = _prefix_candidates(pending, r, plen(F.col("q_n")), plen(F.col("r_n")), keep)
-        c = _overlap()
-        sim = c / (F.col("q_n") + F.col("r_n") - c)
-        best = cand.groupBy("q_id").agg(
-            F.max_by(F.struct(sim.alias("s"), F.col("r_id").alias("rid")), F.struct(sim, -F.col("r_id"))).alias("b")
-        )
-        settled = best.where(F.col("b.s") >= F.lit(t - eps)).select("q_id", F.col("b.s").alias("s"), F.col("b.rid").alias("rid"))
-        settled = written(settled, "tanimoto-settled")
-        found.append(settled)
-        pending = written(pending.join(settled.select("q_id"), "q_id", "left_anti"), "tanimoto-queries")
-    smallest = r.agg(F.min("r_id")).scalar()
-    if found:
-        best_all = found[0]
-        for part in found[1:]:
-            best_all = best_all.unionByName(part)
-    else:
-        best_all = spark.createDataFrame([], "q_id long, s double, rid long")
-    out = q_all.select("q_id").join(best_all, "q_id", "left")
-    return out.select(
-        F.col("q_id").alias(q_key),
-        F.coalesce(F.col("s"), F.lit(0.0)).alias("max_similarity"),
-        F.coalesce(F.col("rid"), F.lit(smallest)).alias("nn_" + r_key),
+    found = nearest_sets(queries, q_key, refs, r_key, 1, "tanimoto", bits)
+    return queries.select(q_key).join(found, q_key, "left").select(
+        q_key, F.coalesce("closeness", F.lit(0.0)).alias("max_similarity"), F.col("neighbour").alias("nn_" + r_key)
     )
 
 
@@ -137,71 +31,11 @@ def knn_bits(
 ) -> DataFrame:
     """The k references nearest to each query by Euclidean distance of 0/1 vectors (ties: smaller key).
 
-    d^2 = |A| + |B| - 2c is the number of differing bits. Round by round
-    with radius r (32, 64, 128, ...): two sets within distance^2 r that share a
-    bit share one within their first r + 1 ranks, and ||A| - |B|| <= r. Sets
-    sharing no bit are at |A| + |B|; the k (+1 with ``exclude_self``)
-    smallest references by (size, key) are added to every query with their
-    exact distance, and no other non-sharing reference can enter a top k. A
-    query is settled once k candidates lie within r. With ``exclude_self``
-    the queries are among the references and their own key is skipped.
+    With ``exclude_self`` the queries are among the references and their own key is skipped.
     Returns q_key, rank (1..k), ``neighbour`` (reference key) and distance.
     """
-    spark = queries.sparkSession
-    ranks = rarity_order(refs, bits)
-    q = _sized(queries, q_key, bits, "q_").select("q_id", "q_n", ranks(F.col("q_bits")).alias("q_rk"))
-    r = written(_sized(refs, r_key, bits, "r_").select("r_id", "r_n", ranks(F.col("r_bits")).alias("r_rk")), "knn-refs")
-    pending = written(q, "knn-queries")
-    n_refs, max_r = r.agg(F.count(F.lit(1)), F.max("r_n")).first()
-    max_n = pending.agg(F.max("q_n")).first()[0] or 0
-    want = min(k, n_refs - 1 if exclude_self else n_refs)
-    schema = f"{q_key} long, rank int, neighbour long, distance double"
-    if want <= 0:
-        return spark.createDataFrame([], schema)
-    extra = k + 1 if exclude_self else k
-    small = [(row["r_id"], row["r_n"], row["r_rk"]) for row in r.orderBy("r_n", "r_id").limit(extra).collect()]
-    lit_small = F.array(*[
-        F.struct(F.lit(i).alias("r_id"), F.lit(n).alias("r_n"), F.lit(rk).cast("array<int>").alias("r_rk")) for i, n, rk in small
-    ])
-    max_r = max_r or 0
-    found = []
-    radius = FIRST_RADIUS
-    while True:
-        if pending.limit(1).count() == 0:
-            break
-        last = radius >= max_n + max_r
-        plen = F.least(F.col("q_n"), F.lit(radius + 1))
-        rlen = F.least(F.col("r_n"), F.lit(radius + 1))
-        near = F.abs(F.col("q_n") - F.col("r_n")) <= radius
-        if exclude_self:
-            near = near & (F.col("q_id") != F.col("r_id"))
-        d2 = F.col("q_n") + F.col("r_n") - 2 * _overlap()
-        cand = _prefix_candidates(pending, r, plen, rlen, near).select("q_id", "r_id", d2.alias("d2"))
-        fill = pending.select("q_id", "q_n", "q_rk", F.explode(lit_small).alias("s")).select(
-            "q_id", "q_n", "q_rk", "s.r_id", "s.r_n", "s.r_rk"
-        )
-        q_pre, r_pre = F.slice("q_rk", 1, plen), F.slice("r_rk", 1, rlen)
-        # Fill pairs that the prefix join already produced are left out, so each pair appears once.
-        by_prefix = (F.size(F.array_intersect(q_pre, r_pre)) > 0) & near
-        fill = fill.where(~by_prefix)
-        if exclude_self:
-            fill = fill.where(F.col("q_id") != F.col("r_id"))
-        allc = cand.unionByName(fill.select("q_id", "r_id", d2.alias("d2")))
-        w = Window.partitionBy("q_id").orderBy(F.col("d2").asc(), F.col("r_id").asc())
-        ranked = allc.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= want)
-        inside = ranked.groupBy("q_id").agg(F.count(F.when(F.col("d2") <= radius, 1)).alias("m"))
-        done = inside.where(F.col("m") >= want).select("q_id") if not last else pending.select("q_id")
-        found.append(written(ranked.join(done, "q_id", "left_semi"), "knn-found"))
-        pending = written(pending.join(done, "q_id", "left_anti"), "knn-queries")
-        if last:
-            break
-        radius *= 2
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result.select(
-        F.col("q_id").alias(q_key), F.col("rank").cast("int"), F.col("r_id").alias("neighbour"), F.sqrt("d2").alias("distance")
-    )
+    found = nearest_sets(queries, q_key, refs, r_key, k, "agreement", bits, exclude_self)
+    return found.select(q_key, "rank", "neighbour", F.sqrt(-F.col("closeness")).alias("distance"))
 
 
 def minhash_signature(bits: Column, n_hashes: int, seed: int = 7) -> Column:

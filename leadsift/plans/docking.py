@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from leadsift.functions.potency import nan_to_null
 from leadsift.functions.text import file_safe_stem
 from leadsift.operators.rank import add_rank, prefix_sums
 from leadsift.plans.external import CLASSIFIER_RUN, REGRESSOR_RUN
-from leadsift.session import output_path, written
+from leadsift.session import output_path, stored, written
 from leadsift.sources.lines import NUMBER, VINA_RESULT, log_files, pose_files
 from leadsift.sources.tables import model_scores, pose_lines
 
-# Consensus weights of the docking, classifier and regressor ranks.
-DOCK_WEIGHT, CLS_WEIGHT, REG_WEIGHT = 0.6, 0.2, 0.2
+# Consensus weights of the docking, classifier and regressor ranks, in tenths: sums of whole numbers
+# keep scores equal that are equal in exact arithmetic.
+TENTHS = {"dock_rank": 6, "cls_rank": 2, "reg_rank": 2}
 TOP_N = 50
 POSE_TOP_N = 10
 CORRELATION_TOP_N = 100
@@ -101,6 +104,11 @@ def predictions_by_stem(scores: DataFrame) -> DataFrame:
     )
 
 
+def weighted(ranks: Sequence[str]) -> Column:
+    """Weighted sum of rank columns in whole tenths, NULL when one is NULL."""
+    return sum((F.col(r).cast("bigint") * TENTHS[r] for r in ranks), F.lit(0))
+
+
 def rank_hits(scores: DataFrame, predictions: DataFrame | None) -> DataFrame:
     """Consensus hit list from docking scores and (optional) predictions per stem.
 
@@ -114,12 +122,12 @@ def rank_hits(scores: DataFrame, predictions: DataFrame | None) -> DataFrame:
         base = base.join(predictions, base["name"] == predictions["stem"], "left").drop("stem")
     else:
         base = base.withColumn("prob_active", F.lit(None).cast("double")).withColumn("pred_pic50", F.lit(None).cast("double"))
+    base = written(base, "hits")
     r = add_rank(base, "affinity_kcal_per_mol", "dock_rank", ascending=True, nulls="bottom")
     r = add_rank(r, "prob_active", "cls_rank", ascending=False)
     r = add_rank(r, "pred_pic50", "reg_rank", ascending=False)
     if predictions is not None:
-        weights = DOCK_WEIGHT + CLS_WEIGHT + REG_WEIGHT
-        consensus = (DOCK_WEIGHT * F.col("dock_rank") + CLS_WEIGHT * F.col("cls_rank") + REG_WEIGHT * F.col("reg_rank")) / weights
+        consensus = weighted(list(TENTHS)) / sum(TENTHS.values())
     else:
         consensus = F.col("dock_rank").cast("double")
     return r.select(
@@ -129,8 +137,12 @@ def rank_hits(scores: DataFrame, predictions: DataFrame | None) -> DataFrame:
 
 
 def hit_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = pose_scores(pose_lines(spark, data_dir))
-    return rank_hits(scores, predictions_by_stem(model_scores(spark, data_dir)))
+    """The consensus hit list of all docked ligands, written once per run."""
+
+    def build() -> DataFrame:
+        return rank_hits(pose_scores(pose_lines(spark, data_dir)), predictions_by_stem(model_scores(spark, data_dir)))
+
+    return stored(spark, data_dir, "hits", build)
 
 
 def hit_order() -> list:
@@ -147,18 +159,13 @@ def hit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robust_hits(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
-    """Consensus scores and positions with both, one or none of the prediction runs, and who stays in the best ``n``.
-
-    Scores are sums of whole tenths, so that ties do not depend on rounding.
-    """
-    hits = written(hit_table(spark, data_dir).select("ligand", "dock_rank", "cls_rank", "reg_rank"), "hit-ranks")
+    """Consensus scores and positions with both, one or none of the prediction runs, and who stays in the best ``n``."""
+    hits = hit_table(spark, data_dir).select("ligand", "dock_rank", "cls_rank", "reg_rank")
     cases = {"both": ("cls_rank", "reg_rank"), "cls": ("cls_rank",), "reg": ("reg_rank",), "dock": ()}
-    dock, cls, reg = (round(10 * w) for w in (DOCK_WEIGHT, CLS_WEIGHT, REG_WEIGHT))
-    weights = {"dock_rank": dock, "cls_rank": cls, "reg_rank": reg}
     for case, runs in cases.items():
         parts = ("dock_rank", *runs)
-        total = sum((F.col(r).cast("bigint") * weights[r] for r in parts), F.lit(0))
-        hits = hits.withColumn(f"sum_{case}", total).withColumn(f"score_{case}", total / sum(weights[r] for r in parts))
+        total = weighted(parts)
+        hits = hits.withColumn(f"sum_{case}", total).withColumn(f"score_{case}", total / sum(TENTHS[r] for r in parts))
         place = prefix_sums(hits.select("ligand", "dock_rank", f"sum_{case}"), [F.col(f"sum_{case}").asc_nulls_last(), F.col("dock_rank"), F.col("ligand")], {"_one": F.lit(1)})
         hits = hits.join(place.select("ligand", F.col("_one_upto").cast("bigint").alias(f"pos_{case}")), "ligand")
     robust = F.lit(True)

@@ -8,19 +8,28 @@ from pyspark.sql import functions as F
 from leadsift.functions.potency import NUMBER_PATTERN
 from leadsift.operators.metrics import count_metrics
 from leadsift.operators.rank import value_ranks
-from leadsift.plans.training import classifier, regressor, score_compounds, smiles_bits
+from leadsift.operators.saved import load_model, score_compounds
+from leadsift.plans.training import classifier, regressor, smiles_bits
 from leadsift.session import output_path, stored
 from leadsift.sources.compounds import read_compounds, without_structures
 from leadsift.sources.tables import compound_files
 
 
+def screen_files(files: DataFrame, molecules: DataFrame, *model_paths: str) -> DataFrame:
+    """All compounds of ``files`` with their labels and the predictions of the models saved at ``model_paths``.
+
+    Nothing is trained: FileNotFoundError when a model is absent. ``molecules`` has smiles and bits.
+    """
+    return score_compounds(read_compounds(files), molecules, *(load_model(files.sparkSession, path) for path in model_paths))
+
+
 def scored_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All compounds of all files with labels and predictions, written once per run."""
+    """All compounds of all files with labels and the predictions of this run's saved models, written once."""
 
     def build() -> DataFrame:
         files = compound_files(spark, data_dir)
         without_structures(files).write.parquet(output_path(spark, data_dir, "files_without_structures"))
-        return score_compounds(read_compounds(files), smiles_bits(spark, data_dir), classifier(spark, data_dir), regressor(spark, data_dir))
+        return screen_files(files, smiles_bits(spark, data_dir), classifier(spark, data_dir).path, regressor(spark, data_dir).path)
 
     return stored(spark, data_dir, "scored_files", build)
 

@@ -8,24 +8,23 @@ screen uses exactly the classifier that the training job reported on.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from collections.abc import Callable, Sequence
+
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsift.functions.potency import ic50_nm_from_pic50, threshold_class
-from leadsift.operators.learn import bits_to_dense, boost_stumps, features_from_bits, max_probability, positive_probability, with_sparse_features
+from leadsift.operators.graph import FINGERPRINT_BITS
+from leadsift.operators.learn import StumpEnsemble, bits_to_dense, boost_stumps, positive_probability, with_sparse_features
 from leadsift.operators.metrics import binary_summary, confusion_counts, count_metrics, ranking_metrics, regression_summary
 from leadsift.operators.rank import prefix_sums
+from leadsift.operators.saved import Manifest, ScreenModel, load_model, save_model, score_compounds
 from leadsift.operators.similarity import knn_bits
 from leadsift.operators.split import balanced_weights, exact_share_split, seeded_hash
 from leadsift.plans.library import library_read
@@ -38,6 +37,9 @@ MODEL_SEED = 42
 TEST_SHARE = 0.2
 CLASSIFIER_TREES = 500
 REGRESSOR_TREES = 400
+RANDOMISED_TREES = 120
+BOOSTING_ROUNDS = 100
+SELECTED_BITS_TREES = 120
 FOREST_DEPTH = 12
 # Node statistics memory per task and pass of forest training. Every concurrent task holds this much;
 # larger values cut passes on an idle machine but slowed training under memory pressure.
@@ -110,7 +112,7 @@ def with_bits(df: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_features(df: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     b = with_bits(df, spark, data_dir)
-    return b.withColumn("label", (F.col("class") == "active").cast("double")).withColumn("features", features_from_bits("bits"))
+    return with_sparse_features(b.withColumn("label", (F.col("class") == "active").cast("double")))
 
 
 def variance_threshold_select(spark: SparkSession, data_dir: str, threshold: float = 0.16) -> DataFrame:
@@ -128,15 +130,6 @@ def variance_threshold_select(spark: SparkSession, data_dir: str, threshold: flo
     return spark.read.parquet(path)
 
 
-def select_bits(rows: DataFrame, kept: DataFrame, bits: str = "bits") -> DataFrame:
-    """Re-index each row's bits to the kept list (new_index), dropping the other bits."""
-    mapping = F.broadcast(kept.select("bit", "new_index"))
-    ex = rows.select("*", F.posexplode_outer(bits).alias("_i", "bit"))
-    j = ex.join(mapping, "bit", "left")
-    key_cols = [c for c in rows.columns]
-    return j.groupBy(*key_cols).agg(F.array_sort(F.collect_list("new_index")).alias("selected_bits"))
-
-
 # ---------------------------------------------------------------- oversampling
 
 def smote_rows(train: DataFrame, seed: int = MODEL_SEED, k: int = SMOTE_NEIGHBOURS) -> DataFrame:
@@ -198,78 +191,62 @@ def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return output_path(spark, data_dir, f"models/{name}")
 
 
-def _test_predictions(spark: SparkSession, data_dir: str, name: str, preds: DataFrame) -> DataFrame:
-    path = output_path(spark, data_dir, f"predictions/{name}")
-    preds.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     h = labelled_features(holdout_table(spark, data_dir), spark, data_dir)
     return h.where(~F.col("is_test")), h.where(F.col("is_test"))
 
 
-def scored(model, test: DataFrame) -> DataFrame:
-    p = model.transform(test)
-    prob = positive_probability("probability")
-    return p.select("activity_id", F.col("label").cast("int").alias("label"), prob.alias("prob_active")).withColumn(
-        "pred", (F.col("prob_active") >= 0.5).cast("int")
+def fitted_classifier(rows: DataFrame, path: str, trees: int, kept: Sequence[int] = range(FINGERPRINT_BITS)) -> ScreenModel:
+    """A forest on ``rows`` (label 0 or 1, features for the bits ``kept``), saved at ``path``.
+
+    Rows of a single class, or without bits, leave nothing to learn: the saved model then always answers
+    with the share of active rows.
+    """
+    spark = rows.sparkSession
+    settings = {"trees": trees, "depth": FOREST_DEPTH, "seed": MODEL_SEED}
+    least, most, share = rows.agg(F.min("label"), F.max("label"), F.avg("label")).first()
+    if least == most or not len(kept):
+        return save_model(spark, path, Manifest("classifier", list(kept), constant=share or 0.0, settings=settings))
+    rf = RandomForestClassifier(
+        numTrees=trees, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=MODEL_SEED, labelCol="label", **forest_settings(spark)
     )
+    return save_model(spark, path, Manifest("classifier", list(kept), settings=settings), rf.fit(rows))
 
 
-_loaded: dict[str, object] = {}
+def saved_once(spark: SparkSession, data_dir: str, name: str, train: Callable[[str], ScreenModel]) -> ScreenModel:
+    """The model that ``train`` saved at the path it was given, trained on first use in a run."""
+    path = remembered(spark, data_dir, f"{name}_model")
+    if path is None:
+        path = train(_model_path(spark, data_dir, name)).path
+        remember(spark, data_dir, f"{name}_model", path)
+    return load_model(spark, path)
 
 
-def load_model(cls, path: str):
-    """The model of class ``cls`` saved at ``path``, in this session or an earlier one; read once per process.
+def classifier(spark: SparkSession, data_dir: str) -> ScreenModel:
+    """The saved forest classifier, trained on the train split with oversampling on first use."""
 
-    Raises FileNotFoundError when there is none.
-    """
-    if path not in _loaded:
-        try:
-            _loaded[path] = cls.load(path)
-        except Exception as e:
-            if "does not exist" in str(e) or "PATH_NOT_FOUND" in str(e):
-                raise FileNotFoundError(f"no saved model at {path}") from e
-            raise
-    return _loaded[path]
-
-
-def classifier(spark: SparkSession, data_dir: str) -> RandomForestClassificationModel:
-    """The saved forest classifier (trained on the train split with oversampling), fitted on first use."""
-    path = remembered(spark, data_dir, "classifier_model")
-    if path is None:
-        _train_classifier(spark, data_dir)
-        path = remembered(spark, data_dir, "classifier_model")
-    return load_model(RandomForestClassificationModel, path)
+    def train(path: str) -> ScreenModel:
+        rows = smote_rows(with_bits(train_rows(spark, data_dir), spark, data_dir))
+        # The forest reads its input several times (metadata, split candidates, binning): write it once.
+        label = (F.col("class") == "active").cast("double").alias("label")
+        return fitted_classifier(written(rows.select(label, array_to_vector("features").alias("features")), "oversampled-train"), path, CLASSIFIER_TREES)
 
+    return saved_once(spark, data_dir, "classifier", train)
 
-def _train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = with_bits(train_rows(spark, data_dir), spark, data_dir)
-    # The forest reads its input several times (metadata, split candidates, binning): write it once.
-    balanced = written(smote_rows(train).select(
-        (F.col("class") == "active").cast("double").alias("label"), array_to_vector("features").alias("features")
-    ), "oversampled-train")
-    rf = RandomForestClassifier(
-        numTrees=CLASSIFIER_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=MODEL_SEED, labelCol="label",
-        **forest_settings(spark),
-    )
-    model = rf.fit(balanced)
-    path = _model_path(spark, data_dir, "classifier")
-    model.write().save(path)
-    _loaded[path] = model
-    remember(spark, data_dir, "classifier_model", path)
-    _, test = split_features(spark, data_dir)
-    preds = _test_predictions(spark, data_dir, "classifier_test", scored(model, test))
-    remember(spark, data_dir, "classifier_test_predictions", preds.inputFiles()[0].rsplit("/", 1)[0])
-    return preds
+
+def judged(predictions: DataFrame) -> DataFrame:
+    """activity_id, label, prob_active and pred (1 from 0.5 on) of scored rows with a label."""
+    return predictions.select("activity_id", F.col("label").cast("int").alias("label"), "prob_active", (F.col("prob_active") >= 0.5).cast("int").alias("pred"))
 
 
 def classifier_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = remembered(spark, data_dir, "classifier_test_predictions")
-    if path is None:
-        return _train_classifier(spark, data_dir)
-    return spark.read.parquet(path)
+    """Predictions of the saved classifier for the test rows, written once per run."""
+
+    def build() -> DataFrame:
+        test = with_bits(holdout_table(spark, data_dir).where("is_test"), spark, data_dir)
+        return judged(classifier(spark, data_dir).scored(test.withColumn("label", F.col("class") == "active")))
+
+    return stored(spark, data_dir, "classifier_test_predictions", build)
 
 
 def classification_summary(preds: DataFrame, n_train) -> DataFrame:
@@ -304,8 +281,7 @@ def classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importances_top50(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """The n most important fingerprint bits of the saved classifier (ties: smaller bit)."""
     model = classifier(spark, data_dir)
-    imp = model.featureImportances.toArray().tolist()
-    rows = [(i, float(v)) for i, v in enumerate(imp)]
+    rows = [(i, float(v)) for i, v in enumerate(model.model.featureImportances.toArray())] if model.model else []
     df = spark.createDataFrame(rows, "bit int, importance double")
     top = df.orderBy(F.col("importance").desc(), F.col("bit").asc()).limit(n)
     return top.select(F.concat(F.lit("bit_"), F.col("bit").cast("string")).alias("feature"), "importance")
@@ -319,16 +295,18 @@ def _metrics_row(preds: DataFrame, n_train) -> DataFrame:
     )
 
 
-def _fit_and_report(spark: SparkSession, data_dir: str, name: str, estimator, weight: bool = False) -> DataFrame:
-    train, test = split_features(spark, data_dir)
-    if weight:
-        w = balanced_weights(train, "class").select("class", "weight")
-        train = train.join(F.broadcast(w), "class")
-    model = estimator.fit(train)
-    model.write().save(_model_path(spark, data_dir, name))
-    preds = _test_predictions(spark, data_dir, f"{name}_test", scored(model, test))
-    n_train = train.agg(F.count(F.lit(1))).scalar()
-    return _metrics_row(preds, n_train)
+def test_predictions(spark: SparkSession, data_dir: str, name: str, estimator, weight: bool = False) -> DataFrame:
+    """Predictions for the test rows by ``estimator`` fitted on the train rows; both are saved, once per run."""
+
+    def build() -> DataFrame:
+        train, test = split_features(spark, data_dir)
+        if weight:
+            train = train.join(F.broadcast(balanced_weights(train, "class").select("class", "weight")), "class")
+        model = estimator.fit(train)
+        model.write().save(_model_path(spark, data_dir, name))
+        return judged(model.transform(test).withColumn("prob_active", positive_probability()))
+
+    return stored(spark, data_dir, f"{name}_test_predictions", build)
 
 
 def logistic_training(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
@@ -339,36 +317,58 @@ def logistic_training(spark: SparkSession, data_dir: str, c: float = 1.0) -> Dat
         regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0, standardization=False, weightCol="weight",
         maxIter=200, labelCol="label",
     )
-    return _fit_and_report(spark, data_dir, "logistic", lr, weight=True)
+    return _metrics_row(test_predictions(spark, data_dir, "logistic", lr, weight=True), n_train)
 
 
-def extra_trees_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """120 randomised trees of depth at most 8, each on all train rows (no bootstrap)."""
+def extra_trees_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of 120 randomised trees of depth at most 8, each on all train rows (no bootstrap)."""
     rf = RandomForestClassifier(
-        numTrees=120, maxDepth=8, bootstrap=False, subsamplingRate=1.0, featureSubsetStrategy="sqrt", seed=MODEL_SEED,
+        numTrees=RANDOMISED_TREES, maxDepth=8, bootstrap=False, subsamplingRate=1.0, featureSubsetStrategy="sqrt", seed=MODEL_SEED,
         labelCol="label", **forest_settings(spark),
     )
-    return _fit_and_report(spark, data_dir, "extra_trees", rf)
+    return test_predictions(spark, data_dir, "extra_trees", rf)
+
+
+def extra_trees_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metrics_row(extra_trees_predictions(spark, data_dir), train_rows(spark, data_dir).count())
+
+
+def gradient_boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of 100 boosted trees of depth 3 with step 0.1."""
+    gbt = GBTClassifier(maxIter=BOOSTING_ROUNDS, maxDepth=3, stepSize=0.1, lossType="logistic", seed=MODEL_SEED, labelCol="label")
+    return test_predictions(spark, data_dir, "gradient_boosting", gbt)
 
 
 def gradient_boosting_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    gbt = GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, lossType="logistic", seed=MODEL_SEED, labelCol="label")
-    return _fit_and_report(spark, data_dir, "gradient_boosting", gbt)
+    return _metrics_row(gradient_boosting_predictions(spark, data_dir), train_rows(spark, data_dir).count())
 
 
-def adaboost_training(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
-    """SAMME boosting of up to 100 stumps on fingerprint bits; metrics of the saved test predictions."""
-    h = with_bits(holdout_table(spark, data_dir), spark, data_dir).withColumn("label", (F.col("class") == "active").cast("int"))
-    train, test = h.where(~F.col("is_test")), h.where(F.col("is_test"))
-    ens = boost_stumps(train.select("label", "bits"), rounds=rounds)
-    ens.table(spark).write.mode("errorifexists").parquet(_model_path(spark, data_dir, "adaboost"))
-    p = ens.score(test.select("activity_id", "label", "bits")).select("activity_id", "label", "prob_active", "pred")
-    preds = _test_predictions(spark, data_dir, "adaboost_test", p)
-    s = binary_summary(preds, "label", "prob_active", "pred")
-    n_train = train.agg(F.count(F.lit(1))).scalar()
+def boosted_stumps(spark: SparkSession, data_dir: str) -> StumpEnsemble:
+    """SAMME boosting of up to 100 stumps on fingerprint bits of the train rows; saved once per run."""
+
+    def build() -> DataFrame:
+        train = with_bits(train_rows(spark, data_dir), spark, data_dir).withColumn("label", (F.col("class") == "active").cast("int"))
+        return boost_stumps(train.select("label", "bits"), rounds=BOOSTING_ROUNDS).table(spark)
+
+    rows = stored(spark, data_dir, "models/adaboost", build).orderBy("round").collect()
+    return StumpEnsemble([(r["bit"], r["left_class"], r["right_class"]) for r in rows], [r["alpha"] for r in rows])
+
+
+def adaboost_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    def build() -> DataFrame:
+        test = with_bits(holdout_table(spark, data_dir).where("is_test"), spark, data_dir)
+        test = test.select("activity_id", (F.col("class") == "active").cast("int").alias("label"), "bits")
+        return boosted_stumps(spark, data_dir).score(test).select("activity_id", "label", "prob_active", "pred")
+
+    return stored(spark, data_dir, "adaboost_test_predictions", build)
+
+
+def adaboost_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the boosted stumps on the test rows, with the number of rounds."""
+    s = binary_summary(adaboost_predictions(spark, data_dir), "label", "prob_active", "pred")
     return s.select(
-        F.lit(ens.rounds).cast("int").alias("rounds"), F.lit(n_train).cast("long").alias("n_train"), F.col("n").alias("n_test"),
-        "auc", "accuracy", "f1", "mcc",
+        F.lit(boosted_stumps(spark, data_dir).rounds).cast("int").alias("rounds"), F.lit(train_rows(spark, data_dir).count()).cast("long").alias("n_train"),
+        F.col("n").alias("n_test"), "auc", "accuracy", "f1", "mcc",
     )
 
 
@@ -433,45 +433,48 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def selected_bits_classifier(spark: SparkSession, data_dir: str) -> ScreenModel:
+    """A saved forest that sees only the fingerprint bits which vary enough among the train rows."""
+
+    def train(path: str) -> ScreenModel:
+        # At most one row per fingerprint bit.
+        kept = [r["bit"] for r in variance_threshold_select(spark, data_dir).orderBy("new_index").collect()]
+        rows = with_bits(train_rows(spark, data_dir), spark, data_dir).select((F.col("class") == "active").cast("double").alias("label"), "bits")
+        return fitted_classifier(written(with_sparse_features(rows, kept=kept) if kept else rows, "selected-bits"), path, SELECTED_BITS_TREES, kept)
+
+    return saved_once(spark, data_dir, "selected_bits_classifier", train)
+
+
 # ---------------------------------------------------------------- regression
 
-def regressor(spark: SparkSession, data_dir: str) -> RandomForestRegressionModel:
-    path = remembered(spark, data_dir, "regressor_model")
-    if path is None:
-        _train_regressor(spark, data_dir)
-        path = remembered(spark, data_dir, "regressor_model")
-    return load_model(RandomForestRegressionModel, path)
-
-
-def _train_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = with_bits(random_table(spark, data_dir), spark, data_dir).withColumn("features", features_from_bits("bits"))
-    # The forest reads its input several times: write the train rows once.
-    train, test = written(r.where(~F.col("is_test")), "regressor-train"), r.where(F.col("is_test"))
-    rf = RandomForestRegressor(
-        numTrees=REGRESSOR_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="onethird", seed=MODEL_SEED, labelCol="pic50",
-        **forest_settings(spark),
-    )
-    model = rf.fit(train)
-    path = _model_path(spark, data_dir, "regressor")
-    model.write().save(path)
-    _loaded[path] = model
-    remember(spark, data_dir, "regressor_model", path)
-    preds = model.transform(test).select("activity_id", "pic50", F.col("prediction").alias("pred_pic50"))
-    preds = _test_predictions(spark, data_dir, "regressor_test", preds)
-    remember(spark, data_dir, "regressor_test_predictions", preds.inputFiles()[0].rsplit("/", 1)[0])
-    imp = model.featureImportances.toArray().tolist()
-    top = spark.createDataFrame([(i, float(v)) for i, v in enumerate(imp)], "bit int, importance double")
-    top.orderBy(F.col("importance").desc(), "bit").limit(50).select(
-        F.concat(F.lit("bit_"), F.col("bit").cast("string")).alias("feature"), "importance"
-    ).write.mode("errorifexists").parquet(output_path(spark, data_dir, "regressor_top50_features"))
-    return preds
+def regressor(spark: SparkSession, data_dir: str) -> ScreenModel:
+    """The saved forest regressor, trained on first use; also writes its 50 most important bits."""
+
+    def train(path: str) -> ScreenModel:
+        rows = with_sparse_features(with_bits(random_table(spark, data_dir).where("not is_test"), spark, data_dir))
+        rf = RandomForestRegressor(
+            numTrees=REGRESSOR_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="onethird", seed=MODEL_SEED, labelCol="pic50",
+            **forest_settings(spark),
+        )
+        # The forest reads its input several times: write the train rows once.
+        model = rf.fit(written(rows, "regressor-train"))
+        top = spark.createDataFrame([(i, float(v)) for i, v in enumerate(model.featureImportances.toArray())], "bit int, importance double")
+        top.orderBy(F.col("importance").desc(), "bit").limit(50).select(
+            F.concat(F.lit("bit_"), F.col("bit").cast("string")).alias("feature"), "importance"
+        ).write.mode("errorifexists").parquet(output_path(spark, data_dir, "regressor_top50_features"))
+        return save_model(spark, path, Manifest("regressor", settings={"trees": REGRESSOR_TREES, "depth": FOREST_DEPTH, "seed": MODEL_SEED}), model)
+
+    return saved_once(spark, data_dir, "regressor", train)
 
 
 def regressor_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = remembered(spark, data_dir, "regressor_test_predictions")
-    if path is None:
-        return _train_regressor(spark, data_dir)
-    return spark.read.parquet(path)
+    """Measured and predicted pIC50 of the regressor's test rows, written once per run."""
+
+    def build() -> DataFrame:
+        test = with_bits(random_table(spark, data_dir).where("is_test"), spark, data_dir)
+        return regressor(spark, data_dir).scored(test).select("activity_id", "pic50", "pred_pic50")
+
+    return stored(spark, data_dir, "regressor_test_predictions", build)
 
 
 def regressor_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,7 +502,7 @@ def ridge_training(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ridge_model(rows.where("not is_test"))
     model.write().save(_model_path(spark, data_dir, "ridge"))
     predicted = model.transform(rows.where("is_test")).select("activity_id", "pic50", F.col("prediction").alias("pred_pic50"))
-    predicted = _test_predictions(spark, data_dir, "ridge_test", predicted)
+    predicted = stored(spark, data_dir, "ridge_test_predictions", lambda p=predicted: p)
     n_train = rows.where("not is_test").count()
     metrics = regression_summary(predicted, "pic50", "pred_pic50").select(F.lit(n_train).cast("bigint").alias("n_train"), F.col("n").alias("n_test"), "rmse", "mae", "r2")
     metrics.coalesce(1).write.json(output_path(spark, data_dir, "ridge_metrics"))
@@ -508,54 +511,36 @@ def ridge_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
-def score_compounds(compounds: DataFrame, molecules: DataFrame, classify, regress) -> DataFrame:
-    """``compounds`` with parsed_ok and the predictions of both models for their smiles.
-
-    ``molecules`` has smiles (unique) and bits; parsed_ok tells whether it has exactly this smiles.
-    Compounds that it lacks get the prediction for no bits. Each molecule that occurs is scored once,
-    however many rows name it. Adds prob_active, confidence, pred_class and pred_pic50.
-    """
-    used = molecules.join(compounds.select("smiles"), "smiles", "left_semi").select("smiles", "bits")
-    none = compounds.sparkSession.range(1).select(F.lit(None).cast("string").alias("smiles"), F.array().cast("array<int>").alias("bits"))
-    scored_once = classify.transform(with_sparse_features(used.union(none))).select(
-        "smiles", "features", positive_probability("probability").alias("prob_active"), max_probability("probability").alias("confidence")
-    )
-    values = ("prob_active", "confidence", "pred_pic50")
-    known = written(regress.transform(scored_once).withColumnRenamed("prediction", "pred_pic50").select("smiles", *values), "scored-molecules")
-    otherwise = known.filter("smiles is null").first()
-    found = compounds.join(known.filter("smiles is not null").withColumn("parsed_ok", F.lit(True)), "smiles", "left")
-    found = found.withColumns({v: F.coalesce(v, F.lit(otherwise[v])) for v in values} | {"parsed_ok": F.coalesce("parsed_ok", F.lit(False))})
-    return found.withColumn("pred_class", threshold_class("prob_active"))
-
-
 def smiles_bits(spark: SparkSession, data_dir: str) -> DataFrame:
     """smiles and fingerprint bits of the molecules, one row per smiles."""
     return with_bits(smiles_lookup(spark, data_dir), spark, data_dir).select("smiles", "bits")
 
 
-def scored_library(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All library compounds with the predictions of both saved models, written once per run."""
+def library_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All library compounds with the saved classifier's predictions, written once per run."""
     return stored(
-        spark, data_dir, "scored_library",
-        lambda: score_compounds(library_read(spark, data_dir), smiles_bits(spark, data_dir), classifier(spark, data_dir), regressor(spark, data_dir)),
+        spark, data_dir, "library_classes",
+        lambda: score_compounds(library_read(spark, data_dir), smiles_bits(spark, data_dir), classifier(spark, data_dir)),
     )
 
 
 def library_screen_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of activity and class of every library compound."""
-    return scored_library(spark, data_dir).select("file_name", "line_no", "id", "smiles", "parsed_ok", "prob_active", "pred_class")
+    return library_classes(spark, data_dir).select("file_name", "line_no", "id", "smiles", "parsed_ok", "prob_active", "pred_class")
 
 
 def library_screen_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted pIC50 and IC50 in nM of every library compound."""
-    return scored_library(spark, data_dir).select(
-        "file_name", "line_no", "id", "smiles", "parsed_ok", "pred_pic50", ic50_nm_from_pic50("pred_pic50").alias("pred_ic50_nm")
+    scores = stored(
+        spark, data_dir, "library_potencies",
+        lambda: score_compounds(library_read(spark, data_dir), smiles_bits(spark, data_dir), regressor(spark, data_dir)),
     )
+    return scores.select("file_name", "line_no", "id", "smiles", "parsed_ok", "pred_pic50", ic50_nm_from_pic50("pred_pic50").alias("pred_ic50_nm"))
 
 
 def named_batch_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and confidence per named library compound; unreadable rows written to a side table."""
-    rows = scored_library(spark, data_dir).withColumnRenamed("id", "name")
+    rows = library_classes(spark, data_dir).withColumnRenamed("id", "name")
     bad = rows.where(~F.col("parsed_ok")).select("file_name", "line_no", "name", F.col("smiles").alias("input"))
     bad.write.mode("errorifexists").parquet(output_path(spark, data_dir, "named_batch_unreadable"))
     return rows.where("parsed_ok").select("file_name", "line_no", "name", "pred_class", "confidence")
@@ -567,12 +552,9 @@ def external_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved classifier and regressor on the cleaned external set: predictions and a metrics row (also JSON)."""
     from leadsift.plans.external import prepared_table
 
-    ext = with_bits(prepared_table(spark, data_dir), spark, data_dir).withColumn("features", features_from_bits("bits"))
-    c = classifier(spark, data_dir).transform(ext).withColumn("prob_active", positive_probability("probability"))
-    c = c.select("ext_id", "is_active", "pic50", "prob_active", "features")
-    r = regressor(spark, data_dir).transform(c).select(
-        "ext_id", "is_active", "pic50", "prob_active", threshold_class("prob_active").alias("pred_class"),
-        F.col("prediction").alias("pred_pic50"),
+    ext = with_bits(prepared_table(spark, data_dir), spark, data_dir).select("ext_id", "is_active", "pic50", "bits")
+    r = regressor(spark, data_dir).scored(classifier(spark, data_dir).scored(ext)).select(
+        "ext_id", "is_active", "pic50", "prob_active", threshold_class("prob_active").alias("pred_class"), "pred_pic50"
     )
     path = output_path(spark, data_dir, "external_predictions")
     r.write.mode("errorifexists").parquet(path)
@@ -587,12 +569,8 @@ def external_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     test = holdout_table(spark, data_dir).where(F.col("is_test"))
     truth = label_collapse(spark, data_dir).select("activity_id", "class2")
-    t = with_bits(test.join(truth, "activity_id"), spark, data_dir).withColumn("features", features_from_bits("bits"))
-    p = classifier(spark, data_dir).transform(t)
-    return p.select(
-        "activity_id", "mol_key", (F.col("class2") == "active").cast("int").alias("label"),
-        positive_probability("probability").alias("prob_active"),
-    ).withColumn("pred", (F.col("prob_active") >= 0.5).cast("int"))
+    t = with_bits(test.join(truth, "activity_id"), spark, data_dir).withColumn("label", (F.col("class2") == "active").cast("int"))
+    return judged(classifier(spark, data_dir).scored(t))
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -614,9 +592,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     # The regressor has its own split: only rows outside its training part count.
     unseen = random_table(spark, data_dir).where("is_test").join(hold.select("activity_id"), "activity_id", "left_semi")
     hold_rows = with_bits(unseen, spark, data_dir)
-    reg_hold = regressor(spark, data_dir).transform(hold_rows.withColumn("features", features_from_bits("bits"))).select(
-        "pic50", F.col("prediction").alias("pred_pic50")
-    )
+    reg_hold = regressor(spark, data_dir).scored(hold_rows).select("pic50", "pred_pic50")
     reg_ext = external_scored(spark, data_dir)
     parts = []
     for name, cls, (reg, y, yhat), truth in [

@@ -14,8 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsift.functions.potency import label_by_potency, label_by_value, pic50_from_nm
+from leadsift.functions.potency import label_by_potency, label_by_value, pic50_from_nm, threshold_class
 from leadsift.operators.dedup import keep_best
+from leadsift.operators.saved import ScreenModel
 from leadsift.plans.activity import CLEAN_COLUMNS, training_filter, validated
 from leadsift.plans.library import read_library
 from leadsift.sources.tables import SCHEMAS
@@ -146,7 +147,7 @@ def running_best(spark: SparkSession, source_dir: str, lookup: DataFrame, table_
 # ---------------------------------------------------------------- incremental library screen
 
 def screen_new_lines(
-    spark: SparkSession, source_dir: str, fingerprints: DataFrame, model, out_dir: str, files_per_batch: int | None = None
+    spark: SparkSession, source_dir: str, fingerprints: DataFrame, model: ScreenModel, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Score library lines of newly arrived files with ``model`` and append the predictions.
 
@@ -154,20 +155,13 @@ def screen_new_lines(
     file sink, so each processed file's rows are written exactly once; lines
     that are delivered again are left out by their line_id.
     """
-    from leadsift.operators.learn import positive_probability, with_sparse_features
-    from leadsift.functions.potency import threshold_class
-
     lines = _stream(spark, source_dir, "library_lines", files_per_batch).dropDuplicates(["line_id"])
     lib = read_library(lines)
     j = lib.join(fingerprints, lib["smiles"] == fingerprints["_lookup_smiles"], "left")
     j = j.withColumn("parsed_ok", F.col("_lookup_smiles").isNotNull()).withColumn(
         "bits", F.coalesce("bits", F.array().cast("array<int>"))
     )
-    scored = model.transform(with_sparse_features(j))
-    out = scored.select(
-        "file_name", "line_no", "id", "smiles", "parsed_ok",
-        positive_probability("probability").alias("prob_active"),
-    ).withColumn("pred_class", threshold_class("prob_active"))
+    out = model.scored(j).select("file_name", "line_no", "id", "smiles", "parsed_ok", "prob_active").withColumn("pred_class", threshold_class("prob_active"))
     q = (
         out.writeStream.format("parquet").option("path", f"{out_dir}/predictions")
         .option("checkpointLocation", f"{out_dir}/_checkpoint").outputMode("append").trigger(availableNow=True).start()

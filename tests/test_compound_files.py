@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassificationModel
 
 from leadsift.operators.learn import with_sparse_features
+from leadsift.operators.saved import load_model
 from leadsift.plans.files import file_metrics, known_label
 from leadsift.plans.registration import register
-from leadsift.plans.training import load_model, ridge_model
+from leadsift.plans.training import ridge_model
 from leadsift.operators.graph import structure_keys
 from leadsift.sources.compounds import read_compounds, without_structures
 from leadsift.sources.records import read_record, record_graphs
@@ -95,12 +95,12 @@ def test_ridge_equals_the_closed_form(spark):
     bits = (rng.random((60, 12)) < 0.4).astype(float)
     potency = bits @ rng.normal(size=12) + 6 + rng.normal(size=60)
     rows = [([int(j) for j in np.flatnonzero(x)], float(v)) for x, v in zip(bits, potency, strict=True)]
-    model = ridge_model(with_sparse_features(spark.createDataFrame(rows, "bits array<int>, pic50 double"), n_bits=12))
+    model = ridge_model(with_sparse_features(spark.createDataFrame(rows, "bits array<int>, pic50 double"), kept=range(12)))
     centred = bits - bits.mean(0)
     exact = np.linalg.solve(centred.T @ centred + np.eye(12), centred.T @ (potency - potency.mean()))
     assert np.allclose(model.coefficients.toArray(), exact, atol=1e-9)
 
 
-def test_absent_model(tmp_path):
+def test_absent_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        load_model(RandomForestClassificationModel, str(tmp_path / "none"))
+        load_model(spark, str(tmp_path / "none"))
