@@ -40,7 +40,8 @@ ENDED_BY = {"p": set(BLOCKS), "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd
 #: Parts of class, id and role names that pages use to name their blocks.
 NAMES = "ad ads advert article author banner body breadcrumb byline comment comments consent content cookie copyright disclaimer entry foot footer form head header hero legal links login main masthead menu meta modal nav navbar navigation newsletter notice pagination pager popup post promo recommended related reply respond share sidebar signup social sponsor sponsored story subscribe tags teaser text toolbar top widget".split()
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TAG = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
+_ATTRIBUTES = re.compile(r"(?:[^>\"']+|\"[^\"]*\"|'[^']*')*+")
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _TAGS = {t: i for i, t in enumerate(BLOCKS)}
@@ -53,18 +54,32 @@ def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
 
 
 def tags_of(html: str) -> list[tuple[int, int, str, bool, str]]:
-    """Start, end, name, whether it is an end tag, and attributes of each tag; comments and raw elements count whole, without a name."""
-    tags, at = [], 0
-    for tag in _TAG.finditer(html):
-        if tag.start() < at:
+    """Start, end, name, whether it is an end tag, and attributes of each tag; comments and raw elements count whole, without a name.
+
+    A tag ends at the first > outside quotes, or at the first > of all if a quote stays open. What never
+    ends is text.
+    """
+    tags, at, last = [], 0, html.rfind(">")
+    while tag := _TAG.search(html, at):
+        name, closes, attributes, at = (tag[2] or "").lower(), bool(tag[1]), "", tag.end()
+        if tag[0] == "<!--":
+            end = html.find("-->", at)
+            at = end + 3 if end >= 0 else len(html)
+        elif at > last:
             continue
-        name, closes, at = (tag[2] or "").lower(), bool(tag[1]), tag.end()
+        elif name:
+            at = _ATTRIBUTES.match(html, at).end()
+            at = at if html[at : at + 1] == ">" else html.find(">", tag.end())
+            attributes = html[tag.end() : at]
+            at += 1
+        else:
+            at = html.find(">", at) + 1
         if name in RAW:
             if not closes:
-                end = re.compile(f"</{name}\\b[^>]*>", re.I).search(html, at)
+                end = re.compile(f"</{name}\\b[^>]*>", re.I).search(html, at, last + 1)
                 at = end.end() if end else len(html)
             name = ""
-        tags.append((tag.start(), at, name, closes, tag[3] or ""))
+        tags.append((tag.start(), at, name, closes, attributes))
     return tags
 
 
