@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadsift.llm.vocabulary import bpe_words
-from leadsift.llm.words import range_sums, text_slices, words_of
+from leadsift.llm.vocabulary import TextTokens
+from leadsift.llm.words import text_slices
 from leadsift.session import written
 
 SEQUENCE_TOKENS = 4096
@@ -35,11 +35,10 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Dat
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part, before = bpe_words(tokenizer_file), TaskContext.get().partitionId(), 0
+        tokens, part, before = TextTokens(tokenizer_file), TaskContext.get().partitionId(), 0
         for texts in text_slices(batches):
-            words = words_of(texts, lower=True, stems=True)
-            size, ids = tokens.of(texts, words)
-            ends = np.cumsum(range_sums(size, words.offsets))
+            size, ids = tokens.of(texts)
+            ends = np.cumsum(size)
             ids = np.insert(ids, ends, end_id).astype("<u4")
             n = np.diff(ends, prepend=0) + 1
             offsets = np.concatenate([[0], np.cumsum(n * 4)]).astype(np.int32)

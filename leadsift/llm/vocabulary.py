@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from leadsift.llm.words import Texts, Words
+from leadsift.llm.words import FOLD, Texts, Words, range_sums, words_of
 
 #: Distinct words kept per Python worker; beyond it the memory starts afresh.
 MEMORY_WORDS = 2_000_000
@@ -20,9 +20,8 @@ MEMORY_WORDS = 2_000_000
 class WordTokens:
     """Remembers the token ids of words by their hash."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], lower: bool = False):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self.encode = encode
-        self.lower = lower
         self.forget()
 
     def forget(self) -> None:
@@ -32,7 +31,7 @@ class WordTokens:
         self.ids = np.zeros(0, np.int32)
 
     def _learn(self, texts: Texts, words: Words, hashes: np.ndarray, at: np.ndarray) -> None:
-        raw = texts.data.tobytes().lower() if self.lower else texts.data.tobytes()
+        raw = texts.data.tobytes()
         found = self.encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)])
         size = np.fromiter(map(len, found), np.int64, len(found))
         new = np.fromiter((x for ids in found for x in ids), np.int32, int(size.sum()))
@@ -63,12 +62,40 @@ class WordTokens:
 _kept: dict[tuple[str, str], WordTokens] = {}
 
 
-def bpe_words(path: str) -> WordTokens:
-    """Word parts (see ``words_of(..., lower=True, stems=True)``) by a ``tokenizers`` JSON file.
+class TextTokens:
+    """Token ids of whole texts by a ``tokenizers`` JSON file, made from the ids of their word parts.
 
     For tokenizers that fold case, drop white space and split runs of letters from all else, which
-    makes the parts independent of each other. Plain lower-case parts go straight to the merges.
+    makes the parts independent of each other. Plain lower-case parts go straight to the merges. A text
+    that spells out one of the tokenizer's special tokens is encoded whole.
     """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.parts, self.plain = bpe_words(path), Tokenizer.from_file(path)
+        self.special = [t.content.encode() for t in self.plain.get_added_tokens_decoder().values()]
+
+    def of(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Number of tokens of each text, and all token ids in order."""
+        # Letters before a non-ASCII byte stay as they are: a mark that follows may combine with capitals only.
+        after = np.append(texts.data[1:], 0)[: len(texts.data)]
+        folded = np.where(after < 128, FOLD[texts.data], texts.data)
+        words = words_of(Texts(texts.rows, folded, texts.offsets), stems=True)
+        size, ids = self.parts.of(Texts(texts.rows, folded, texts.offsets), words)
+        n = range_sums(size, words.offsets)
+        raw = texts.data.tobytes()
+        if any(s in raw for s in self.special):
+            each = np.split(ids, np.cumsum(n)[:-1])
+            for i in range(len(texts)):
+                if any(s in (text := texts.text(i)) for s in self.special):
+                    each[i] = np.array(self.plain.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, np.int32)
+            n, ids = np.array([len(x) for x in each]), np.concatenate(each)
+        return n, ids
+
+
+def bpe_words(path: str) -> WordTokens:
+    """Parts of words (see ``words_of(..., stems=True)``) by a ``tokenizers`` JSON file."""
     if ("bpe", path) not in _kept:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -82,7 +109,7 @@ def bpe_words(path: str) -> WordTokens:
             rest = iter(tokenizer.encode_batch_fast([x for x, p in zip(parts, plain, strict=True) if not p], add_special_tokens=False))
             return [[t.id for t in merges.tokenize(x)] if p else next(rest).ids for x, p in zip(parts, plain, strict=True)]
 
-        _kept["bpe", path] = WordTokens(encode, lower=True)
+        _kept["bpe", path] = WordTokens(encode)
     return _kept["bpe", path]
 
 
