@@ -35,15 +35,21 @@ _U = np.uint64
 
 
 def _line_sets(texts: Texts) -> tuple[np.ndarray, ...]:
-    """Distinct words (32-bit) of all lines: the words, the line of each, its row and number in the row."""
+    """Distinct words (32-bit) of all lines, where each line begins, its row and number in the row, and its signature.
+
+    The signature comes from the whole 64-bit hashes of the words, so that it tells lines apart whose
+    shortened words happen to be equal.
+    """
     words = words_of(texts, lower=True)
     breaks = np.flatnonzero(texts.data == 10)
     line = np.searchsorted(breaks, words.starts) + words.row_of()
-    keys = np.unique((line.astype(np.uint64) << _U(32)) | (words.hashes >> _U(32)))
+    keys, place = np.unique((line.astype(np.uint64) << _U(32)) | (words.hashes >> _U(32)), return_index=True)
     first = np.searchsorted(breaks, texts.offsets[:-1]) + np.arange(len(texts))
     lines, start = np.unique((keys >> _U(32)).astype(np.int64), return_index=True)
     row = np.searchsorted(first, lines, "right") - 1
-    return (keys & _U(0xFFFFFFFF)).astype(np.uint32), np.append(start, len(keys)), row, lines - first[row]
+    spread = mixed(words.hashes[place] + _U(1))
+    signature = np.add.reduceat(spread, start) if len(start) else spread
+    return (keys & _U(0xFFFFFFFF)).astype(np.uint32), np.append(start, len(keys)), row, lines - first[row], signature
 
 
 def rarity(docs: DataFrame) -> np.ndarray:
@@ -69,12 +75,11 @@ def line_rows(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
-            tokens, start, row, number = _line_sets(texts)
+            tokens, start, row, number, signature = _line_sets(texts)
             n = np.diff(start)
             line = np.repeat(np.arange(len(n)), n)
             level = levels[tokens % FREQUENCY_SLOTS]
             spread = mixed(tokens.astype(np.uint64))
-            signature = np.add.reduceat(spread, start[:-1]) if len(n) else spread
             bit = (spread >> _U(8)) & _U(255)
             maps = []
             for k in range(len(BITMAPS)):
@@ -123,11 +128,14 @@ def word_sets(docs: DataFrame, asked: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = (batch.filter(pa.array(slots[batch.column("slot").to_numpy()])) for batch in batches)
         for texts in text_slices(some):
-            tokens, start, row, number = _line_sets(texts)
+            tokens, start, row, number, signature = _line_sets(texts)
             sets = pa.ListArray.from_arrays(pa.array(start.astype(np.int32)), pa.array(tokens.view(np.int32)))
-            yield pa.RecordBatch.from_arrays([texts.rows.column("doc_id").take(pa.array(row)), pa.array(number.astype(np.int32)), sets], names=["doc_id", "line", "words"])
+            yield pa.RecordBatch.from_arrays(
+                [texts.rows.column("doc_id").take(pa.array(row)), pa.array(number.astype(np.int32)), pa.array(signature.view(np.int64)), sets],
+                names=["doc_id", "line", "own", "words"],
+            )
 
-    found = docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, "doc_id bigint, line int, words array<int>")
+    found = docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, "doc_id bigint, line int, own bigint, words array<int>")
     return found.join(asked, ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"])
 
 
@@ -136,9 +144,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
     pairs = written(pairs.distinct(), "line-pairs")
     asked = pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line")).distinct()
     sets = written(word_sets(docs, written(asked, "asked-lines")), "line-sets")
-    other = sets.select(F.col("doc_id").alias("other_doc"), F.col("line").alias("other_line"), F.col("words").alias("other_words"))
+    other = sets.select(F.col("doc_id").alias("other_doc"), F.col("line").alias("other_line"), F.col("own").alias("other_own"), F.col("words").alias("other_words"))
     both = F.size(F.array_intersect("words", "other_words"))
     enough = both >= similarity * (F.size("words") + F.size("other_words") - both) - 1e-9
+    # Short lines of other words can have equal shortened words; their signatures differ.
+    enough &= (F.least(F.size("words"), F.size("other_words")) > both) | (F.size("words") != F.size("other_words")) | (F.col("own") == F.col("other_own"))
     return pairs.join(sets, ["doc_id", "line"]).join(other, ["other_doc", "other_line"]).filter(enough).select("signature").distinct()
 
 

@@ -48,7 +48,11 @@ _U = np.uint64
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, signature, n and shingles (32-bit) of each text; a text of 1 to 4 words is one shingle."""
+    """doc_id, signature, n and shingles (32-bit) of each text; a text of 1 to 4 words is one shingle.
+
+    The signature comes from whole 64-bit shingles, so that it tells sets apart whose shortened shingles
+    happen to be equal.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
@@ -59,10 +63,11 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             short = np.flatnonzero((size > 0) & (size < SHINGLE_WORDS))
             whole = [hash_of(words.hashes[words.offsets[i] : words.offsets[i + 1]]) for i in short]
             row = np.concatenate([rows[first], short]).astype(np.uint64)
-            keys = np.unique((row << _U(32)) | (np.concatenate([hashes, np.array(whole, np.uint64)]) >> _U(32)))
+            hashes = np.concatenate([hashes, np.array(whole, np.uint64)])
+            keys, place = np.unique((row << _U(32)) | (hashes >> _U(32)), return_index=True)
             start = np.searchsorted(keys >> _U(32), np.arange(len(texts) + 1, dtype=np.uint64))
             shingles = (keys & _U(0xFFFFFFFF)).astype(np.uint32)
-            total = np.append(_U(0), np.cumsum(mixed(shingles.astype(np.uint64) + _U(1 << 40))))
+            total = np.append(_U(0), np.cumsum(mixed(hashes[place] + _U(1))))
             yield pa.RecordBatch.from_arrays(
                 [
                     texts.rows.column("doc_id"),
@@ -192,6 +197,9 @@ def compare(bucket: pa.Table, similarity: float) -> pa.Table:
     both = overlaps(shingles, offsets)
     linked = both >= similarity * (n[:, None] + n - both) - 1e-6
     np.fill_diagonal(linked, False)
+    # Short texts of other words can have equal shortened shingles; their signatures differ.
+    own_set = bucket["signature"].to_numpy()
+    linked &= (both < np.maximum(n[:, None], n)) | (own_set[:, None] == own_set)
     block = bucket["block"].to_numpy()
     if bucket["i"][0].as_py() != bucket["j"][0].as_py():
         linked &= block[:, None] != block
@@ -268,7 +276,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     once = kept.groupBy("same").agg(F.min(F.struct("path", "i", "j")).alias("bucket")).select("bucket.*")
     members = written(kept.drop("same").join(once, ["path", "i", "j"], "left_semi").select("doc_id", "path", "block", "i", "j"), "bucket-members")
     paths = members.groupBy("doc_id").agg(F.collect_set("path").alias("paths"))
-    held = sets.select("doc_id", "shingles").join(paths, "doc_id").dropDuplicates(["doc_id"])
+    held = sets.select("doc_id", "signature", "shingles").join(paths, "doc_id").dropDuplicates(["doc_id"])
     found = _by_bucket(members.join(held, "doc_id"), lambda bucket: compare(bucket, similarity), "doc_id bigint, links bigint, least bigint")
     found = written(found, "links")
 
