@@ -130,10 +130,12 @@ def train(chunks: np.ndarray, sizes: np.ndarray, labels: np.ndarray, epochs: int
     return ByteNet(pairs.reshape(WIDTH // 2, 65536, FILTERS).astype(np.float32), dense, out)
 
 
-def sample_chunks(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, per_document: int = SAMPLE_CHUNKS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks, their sizes and labels from a bounded sample of rows (doc_id, text, label).
+def sample_chunks(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS, per_document: int = SAMPLE_CHUNKS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Chunks, their sizes and labels from a bounded sample of ``docs`` (doc_id, text) with labels.
 
-    Documents are taken in the order of a hash of their id, chunks at places spread over the text.
+    Documents are taken in the order of a hash of their id, so that only ids and labels are joined
+    before the texts of the chosen ones are read. Chunks come from places spread over the text: a long
+    document teaches from so many places only.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,9 +149,10 @@ def sample_chunks(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, per_do
             yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.binary()), pa.array(labels, pa.int32())], names=["chunk", "label"])
 
     order = F.xxhash64("doc_id")
-    parts = [labelled.filter(F.col("label") == k).select("doc_id", "label").orderBy(order, "doc_id").limit(documents) for k in (0, 1)]
+    known = docs.select("doc_id").join(labels, "doc_id")
+    parts = [known.filter(F.col("label") == k).select("doc_id", "label").orderBy(order, "doc_id").limit(documents) for k in (0, 1)]
     ids = parts[0].unionByName(parts[1]).distinct()
-    rows = labelled.join(F.broadcast(ids), ["doc_id", "label"]).select("text", "label").mapInArrow(cut, "chunk binary, label int").toArrow()
+    rows = docs.join(F.broadcast(ids), "doc_id").select("text", "label").mapInArrow(cut, "chunk binary, label int").toArrow()
     found = sorted(zip(rows["chunk"].to_pylist(), rows["label"].to_pylist(), strict=True))
     chunks = np.frombuffer(b"".join(c.ljust(CHUNK, b"\0") for c, _ in found), np.uint8).reshape(-1, CHUNK)
     return chunks, np.array([len(c) for c, _ in found]), np.array([k for _, k in found], np.float32)
@@ -165,8 +168,7 @@ def classify(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     one label only it is that label's.
     """
     docs = docs.drop("held_out", "score", "predicted", "label").withColumn("held_out", held_out)
-    labelled = docs.filter(~F.col("held_out")).select("doc_id", "text").join(labels.select("doc_id", "label").filter("label in (0, 1)"), "doc_id")
-    net = train(*sample_chunks(labelled))
+    net = train(*sample_chunks(docs.filter(~F.col("held_out")).select("doc_id", "text"), labels.select("doc_id", "label").filter("label in (0, 1)")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
