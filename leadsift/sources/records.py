@@ -72,3 +72,46 @@ def record_graphs(records: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("record_id"), pa.array(atoms, _ATOMS), pa.array(bonds, _BONDS)], names=["record_id", "atoms", "bonds"])
 
     return records.select("record_id", "text").mapInArrow(run, GRAPH_SCHEMA)
+
+
+def record_body(atoms: list[dict], bonds: list[dict]) -> str | None:
+    """All lines of a record after its name, with hydrogens as atoms; None for a molecule that no record can hold.
+
+    ``read_record`` gives the same atoms and bonds back. That rules out more than 999 atoms or bonds,
+    other bond orders, and aromatic atoms without an aromatic bond.
+    """
+    place = {a["atom_idx"]: i for i, a in enumerate(atoms, 1)}
+    types = {order: code for code, order in BOND_ORDERS.items()}
+    lines = [(place.get(b["atom_a"]), place.get(b["atom_b"]), types.get(b["bond_order"])) for b in bonds]
+    elements = [a["element"] or "" for a in atoms]
+    for a in atoms:
+        for _ in range(a["h_count"] or 0):
+            elements.append("H")
+            lines.append((place[a["atom_idx"]], len(elements), 1))
+    if not elements or max(len(elements), len(lines)) > 999 or any(None in line for line in lines):
+        return None
+    charges = [(place[a["atom_idx"]], a["formal_charge"]) for a in atoms if a["formal_charge"]]
+    text = "\n".join([
+        "  leadsift",
+        "",
+        f"{len(elements):3}{len(lines):3}  0  0  0  0  0  0  0  0999 V2000",
+        *(f"{0:10.4f}{0:10.4f}{0:10.4f} {e:<3} 0  0  0  0  0  0  0  0  0  0  0  0" for e in elements),
+        *(f"{a:3}{b:3}{kind:3}  0" for a, b, kind in lines),
+        *(f"M  CHG{len(part):3}" + "".join(f"{at:4}{c:4}" for at, c in part) for part in (charges[i : i + 8] for i in range(0, len(charges), 8))),
+        "M  END\n",
+    ])
+    numbered = [{**a, "atom_idx": i} for i, a in enumerate(atoms)]
+    linked = [{"atom_a": place[b["atom_a"]] - 1, "atom_b": place[b["atom_b"]] - 1, "bond_order": b["bond_order"]} for b in bonds]
+    return text if read_record(f"name\n{text}") == (numbered, linked) else None
+
+
+def record_bodies(graphs: DataFrame) -> DataFrame:
+    """mol_key, n_atoms (with hydrogens) and body of the record of each molecule that a record can hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = [record_body(*graph) for graph in zip(batch.column("atoms").to_pylist(), batch.column("bonds").to_pylist(), strict=True)]
+            sizes = [int(body.split("\n")[2][:3]) if body else None for body in bodies]
+            yield pa.RecordBatch.from_arrays([batch.column("mol_key"), pa.array(sizes, pa.int32()), pa.array(bodies, pa.string())], names=["mol_key", "n_atoms", "body"])
+
+    return graphs.select("mol_key", "atoms", "bonds").mapInArrow(run, "mol_key bigint, n_atoms int, body string").filter("body is not null")
