@@ -84,7 +84,7 @@ def approx_nearest_tanimoto(
 
 
 def knn_dense(
-    points: DataFrame, key: str, vec: str, k: int, start_cell: float = 1.0, max_rounds: int = 64
+    points: DataFrame, key: str, vec: str, k: int, start_cell: float = 1.0
 ) -> DataFrame:
     """The k nearest other points of every point by Euclidean distance of a fixed-length vector.
 
@@ -92,9 +92,11 @@ def knn_dense(
     each point compares only with points in its own and the adjacent cubes,
     which contain every point within distance h. A point whose k-th
     neighbour found is within h is final; the others are retried with h
-    doubled. Ties go to the smaller key.
+    doubled, until the cubes span all points. Ties go to the smaller key;
+    points with a missing or infinite component take no part.
     """
     spark = points.sparkSession
+    points = points.filter(F.forall(vec, lambda v: v.isNotNull() & (F.abs(v) < float("inf"))))
     first = points.select(vec).first()
     dim = len(first[0]) if first is not None else 0
     n_points = points.count()
@@ -102,9 +104,7 @@ def knn_dense(
     finished = []
     pending = points.select(F.col(key).alias("q_id"), F.col(vec).alias("q_v"))
     h = start_cell
-    for _ in range(max_rounds):
-        if want == 0 or pending.limit(1).count() == 0:
-            break
+    while want and pending.limit(1).count():
 
         def cells(v: Column, size: float = h) -> list[Column]:
             return [F.floor(F.element_at(v, i + 1) / F.lit(size)).cast("long").alias(f"_c{i}") for i in range(dim)]

@@ -44,6 +44,8 @@ FOREST_DEPTH = 12
 # Node statistics memory per task and pass of forest training. Every concurrent task holds this much;
 # larger values cut passes on an idle machine but slowed training under memory pressure.
 FOREST_MEMORY_MB = 256
+# Features are 0 or 1 but for oversampled rows, so a few steps between them are enough for a tree's cuts.
+FOREST_BINS = 8
 SMOTE_NEIGHBOURS = 5
 KNN_NEIGHBOURS = 7
 
@@ -196,6 +198,11 @@ def split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return h.where(~F.col("is_test")), h.where(F.col("is_test"))
 
 
+def forest_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Training rows written once, dealt evenly: a forest reads its input in many passes, each over all tasks."""
+    return written(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism), name)
+
+
 def fitted_classifier(rows: DataFrame, path: str, trees: int, kept: Sequence[int] = range(FINGERPRINT_BITS)) -> ScreenModel:
     """A forest on ``rows`` (label 0 or 1, features for the bits ``kept``), saved at ``path``.
 
@@ -208,7 +215,7 @@ def fitted_classifier(rows: DataFrame, path: str, trees: int, kept: Sequence[int
     if least == most or not len(kept):
         return save_model(spark, path, Manifest("classifier", list(kept), constant=share or 0.0, settings=settings))
     rf = RandomForestClassifier(
-        numTrees=trees, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=MODEL_SEED, labelCol="label", **forest_settings(spark)
+        numTrees=trees, maxDepth=FOREST_DEPTH, maxBins=FOREST_BINS, featureSubsetStrategy="sqrt", seed=MODEL_SEED, labelCol="label", **forest_settings(spark)
     )
     return save_model(spark, path, Manifest("classifier", list(kept), settings=settings), rf.fit(rows))
 
@@ -227,9 +234,8 @@ def classifier(spark: SparkSession, data_dir: str) -> ScreenModel:
 
     def train(path: str) -> ScreenModel:
         rows = smote_rows(with_bits(train_rows(spark, data_dir), spark, data_dir))
-        # The forest reads its input several times (metadata, split candidates, binning): write it once.
         label = (F.col("class") == "active").cast("double").alias("label")
-        return fitted_classifier(written(rows.select(label, array_to_vector("features").alias("features")), "oversampled-train"), path, CLASSIFIER_TREES)
+        return fitted_classifier(forest_rows(rows.select(label, array_to_vector("features").alias("features")), "oversampled-train"), path, CLASSIFIER_TREES)
 
     return saved_once(spark, data_dir, "classifier", train)
 
@@ -281,7 +287,8 @@ def classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importances_top50(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """The n most important fingerprint bits of the saved classifier (ties: smaller bit)."""
     model = classifier(spark, data_dir)
-    rows = [(i, float(v)) for i, v in enumerate(model.model.featureImportances.toArray())] if model.model else []
+    importance = model.model.featureImportances.toArray() if model.model else [0.0] * len(model.manifest.bits)
+    rows = [(i, float(v)) for i, v in enumerate(importance)]
     df = spark.createDataFrame(rows, "bit int, importance double")
     top = df.orderBy(F.col("importance").desc(), F.col("bit").asc()).limit(n)
     return top.select(F.concat(F.lit("bit_"), F.col("bit").cast("string")).alias("feature"), "importance")
@@ -440,7 +447,7 @@ def selected_bits_classifier(spark: SparkSession, data_dir: str) -> ScreenModel:
         # At most one row per fingerprint bit.
         kept = [r["bit"] for r in variance_threshold_select(spark, data_dir).orderBy("new_index").collect()]
         rows = with_bits(train_rows(spark, data_dir), spark, data_dir).select((F.col("class") == "active").cast("double").alias("label"), "bits")
-        return fitted_classifier(written(with_sparse_features(rows, kept=kept) if kept else rows, "selected-bits"), path, SELECTED_BITS_TREES, kept)
+        return fitted_classifier(forest_rows(with_sparse_features(rows, kept=kept) if kept else rows, "selected-bits"), path, SELECTED_BITS_TREES, kept)
 
     return saved_once(spark, data_dir, "selected_bits_classifier", train)
 
@@ -456,8 +463,7 @@ def regressor(spark: SparkSession, data_dir: str) -> ScreenModel:
             numTrees=REGRESSOR_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="onethird", seed=MODEL_SEED, labelCol="pic50",
             **forest_settings(spark),
         )
-        # The forest reads its input several times: write the train rows once.
-        model = rf.fit(written(rows, "regressor-train"))
+        model = rf.fit(forest_rows(rows, "regressor-train"))
         top = spark.createDataFrame([(i, float(v)) for i, v in enumerate(model.featureImportances.toArray())], "bit int, importance double")
         top.orderBy(F.col("importance").desc(), "bit").limit(50).select(
             F.concat(F.lit("bit_"), F.col("bit").cast("string")).alias("feature"), "importance"
