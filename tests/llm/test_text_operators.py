@@ -133,7 +133,7 @@ def test_chain_of_near_duplicates_in_one_bucket():
     # Made-up sets: only neighbours in the chain 1-3-4-2 are alike.
     sets = {doc: list(range(2 * k, 2 * k + 20)) for k, doc in enumerate((1, 3, 4, 2))}
     ids = sorted(sets)
-    bucket = pa.table({"doc_id": ids, "path": [7] * 4, "block": [0] * 4, "i": [0] * 4, "j": [0] * 4, "shingles": pa.array([sets[i] for i in ids], pa.list_(pa.int32())), "paths": [[7]] * 4})
+    bucket = pa.table({"doc_id": ids, "signature": ids, "path": [7] * 4, "block": [0] * 4, "i": [0] * 4, "j": [0] * 4, "shingles": pa.array([sets[i] for i in ids], pa.list_(pa.int32())), "paths": [[7]] * 4})
     assert neardup.compare(bucket, 0.8).to_pylist() == [{"doc_id": i, "links": n, "least": 1} for i, n in ((1, 1), (2, 1), (3, 2), (4, 2))]
 
 
