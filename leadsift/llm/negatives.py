@@ -177,11 +177,11 @@ def hard_negatives(table: DataFrame, anchors: DataFrame, key: str = "vec_id", ve
         everything = np.full((len(ids), 1), lowest(int)), np.full((len(ids), 1), np.iinfo(np.int64).max)
         found = windowed(vectors, Anchors(ids, label, whole, *everything), POSITIVES, True).toArrow()
         row, place, positive, score = (found[c].to_numpy() for c in ("row", "rank", "id", "score"))
-        lowest, highest = np.ones((len(ids), POSITIVES), np.int64), np.zeros((len(ids), POSITIVES), np.int64)
-        lowest[row, place - 1], highest[row, place - 1] = -(-LOWEST * score // 100), HIGHEST * score // 100
+        low, high = np.ones((len(ids), POSITIVES), np.int64), np.zeros((len(ids), POSITIVES), np.int64)
+        low[row, place - 1], high[row, place - 1] = -(-LOWEST * score // 100), HIGHEST * score // 100
         names = {"row": row * POSITIVES + place - 1, "anchor_id": ids[row], "positive_id": positive, "positive_score": score}
         names = batch.sparkSession.createDataFrame(pa.table(names))
-        negatives = windowed(vectors, Anchors(ids, label, whole, lowest, highest), NEGATIVES, False)
+        negatives = windowed(vectors, Anchors(ids, label, whole, low, high), NEGATIVES, False)
         return negatives.join(F.broadcast(names), "row").select(
             "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
         )
