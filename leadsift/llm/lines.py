@@ -2,32 +2,41 @@
 
 An exact set-similarity join over the words of lines. Words are ordered by rarity, and two lines
 can only reach the wanted Jaccard similarity if the rarest words of one (its prefix) include one of
-the rarest words of the other. Lines are joined on these words under length, position and bitmap
-bounds, and what is left is verified on the whole word sets.
+the rarest words of the other. The lines of a word meet in one task, where length, position and bitmap
+bounds leave few pairs; these are verified on the whole word sets.
 
 A line goes if any earlier line is similar, so not all pairs are needed. Lines with equal words
-count as one. The rest is first compared with the earliest line of each shared word, which settles
-nearly all lines of a large group of near copies; only lines still without a match are then compared
-with all earlier lines.
+count as one. Each line is first verified against the earliest line that the bounds allow, which
+settles large groups of near copies; only lines that fail there and have other candidates meet all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsift.llm.words import Texts, mixed, text_slices, words_of
+from leadsift.operators.sets import ranges
 from leadsift.session import written
 
 SIMILARITY = 0.8
 #: Word frequencies are kept for so many hash values, in steps of powers of two. The table is
 #: bounded; where words share a value they only count as less rare, which costs time, not matches.
 FREQUENCY_SLOTS = 1 << 24
-BITMAPS = ("b0", "b1", "b2", "b3")
+#: Lines of one word compared in one task; the lines of more frequent words are dealt into pairs of blocks.
+TOGETHER = 1 << 15
+#: Prefix words in one bucket on average, and pairs bounded at a time.
+BUCKET_WORDS = 1 << 19
+PAIRS_AT_ONCE = 1 << 20
+#: Longer lines count as this long where lines are sorted by length.
+LONGEST = (1 << 20) - 1
+#: One prefix word of a line: the group in which it meets others, the line, its size, the word's place and the line's bitmap.
+ENTRY = np.dtype([("group", "<u8"), ("doc", "<i8"), ("line", "<i4"), ("n", "<i4"), ("place", "<i4"), ("asked", "?"), ("b0", "<u8"), ("b1", "<u8")])
 #: Documents with lines to verify are told from the rest by this many hash values.
 ASKED_SLOTS = 1 << 22
 
@@ -52,24 +61,29 @@ def _line_sets(texts: Texts) -> tuple[np.ndarray, ...]:
     return (keys & _U(0xFFFFFFFF)).astype(np.uint32), np.append(start, len(keys)), row, lines - first[row], signature
 
 
-def rarity(docs: DataFrame) -> np.ndarray:
-    """For each slot of word hashes the logarithm of the number of lines with such words; 0 for one at most."""
+def _levels(rows: DataFrame, words: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
+    """For each slot of word hashes four times the logarithm of the number of such words; 0 for one at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(FREQUENCY_SLOTS, np.int32)
-        for texts in text_slices(batches):
-            slots, n = np.unique(_line_sets(texts)[0] % FREQUENCY_SLOTS, return_counts=True)
+        for found in words(batches):
+            slots, n = np.unique(found % FREQUENCY_SLOTS, return_counts=True)
             seen[slots] += n.astype(np.int32)
         slots = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(seen[slots])], names=["slot", "n"])
 
-    counts = docs.select("text").mapInArrow(run, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n"))
-    rows = counts.filter("n > 1").select("slot", F.ceil(F.log2("n") * 4).cast("byte").alias("level")).toArrow()
+    counts = rows.mapInArrow(run, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n"))
+    levels = counts.filter("n > 1").select("slot", F.ceil(F.log2("n") * 4).cast("short").alias("level")).toArrow()
     table = np.zeros(FREQUENCY_SLOTS, np.uint8)
-    table[rows["slot"].to_numpy()] = rows["level"].to_numpy()
+    table[levels["slot"].to_numpy()] = levels["level"].to_numpy()
     return table
 
 
+def rarity(docs: DataFrame) -> np.ndarray:
+    """How many lines hold each word, as ``_levels``."""
+    return _levels(docs.select("text"), lambda batches: (_line_sets(texts)[0] for texts in text_slices(batches)))
+
+
 def line_rows(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
     """One row per line with a word: its place, signature, bitmap and the prefix words that others may share."""
 
@@ -80,11 +94,11 @@ def line_rows(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFra
             line = np.repeat(np.arange(len(n)), n)
             level = levels[tokens % FREQUENCY_SLOTS]
             spread = mixed(tokens.astype(np.uint64))
-            bit = (spread >> _U(8)) & _U(255)
+            bit = (spread >> _U(8)) & _U(127)
             maps = []
-            for k in range(len(BITMAPS)):
+            for k in (0, 1):  # a bit tells whether an odd number of words fall on it, so that long lines do not fill the map
                 part = np.where(bit >> _U(6) == k, _U(1) << (bit & _U(63)), _U(0))
-                maps.append((np.bitwise_or.reduceat(part, start[:-1]) if len(n) else part).view(np.int64))
+                maps.append((np.bitwise_xor.reduceat(part, start[:-1]) if len(n) else part).view(np.int64))
             order = np.argsort((line.astype(np.uint64) << _U(40)) | (level.astype(np.uint64) << _U(32)) | tokens)
             place = np.arange(len(tokens)) - start[:-1][line]
             prefix = n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1
@@ -100,23 +114,110 @@ def line_rows(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFra
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[order][shared].view(np.int32))),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(place[shared].astype(np.int32))),
                 ],
-                names=["doc_id", "line", "signature", "n", *BITMAPS, "prefix", "places"],
+                names=["doc_id", "line", "signature", "n", "b0", "b1", "prefix", "places"],
             )
 
-    schema = "doc_id bigint, line int, signature bigint, n int, b0 bigint, b1 bigint, b2 bigint, b3 bigint, prefix array<int>, places array<int>"
+    schema = "doc_id bigint, line int, signature bigint, n int, b0 bigint, b1 bigint, prefix array<int>, places array<int>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _possible(a: str, b: str, similarity: float) -> Column:
-    """Whether line ``a`` is later than ``b`` and their sizes, places and bitmaps allow the similarity."""
-    n = F.col(f"{a}.n") + F.col(f"{b}.n")
-    least = F.ceil(similarity / (1 + similarity) * n - 1e-9)
-    left = 1 + F.least(F.col(f"{a}.n") - F.col(f"{a}.place") - 1, F.col(f"{b}.n") - F.col(f"{b}.place") - 1)
-    # Words of one line only set at least this many differing bits.
-    differing = sum(F.bit_count(F.col(f"{a}.{m}").bitwiseXOR(F.col(f"{b}.{m}"))) for m in BITMAPS)
-    later = (F.col(f"{a}.doc_id") > F.col(f"{b}.doc_id")) | ((F.col(f"{a}.doc_id") == F.col(f"{b}.doc_id")) & (F.col(f"{a}.line") > F.col(f"{b}.line")))
-    # The words before the first shared one differ, so what both have from there on bounds the overlap.
-    return later & (F.least(f"{a}.n", f"{b}.n") >= F.ceil(similarity * F.greatest(f"{a}.n", f"{b}.n") - 1e-9)) & (left + F.least(f"{a}.place", f"{b}.place") >= least) & (differing <= n - 2 * least)
+def _dealt(lines: DataFrame, levels: np.ndarray, buckets: int) -> DataFrame:
+    """The prefix words of lines by bucket, as packed entries.
+
+    ``levels`` tells how often a word occurs in prefixes; words without a level meet no other line.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("prefix").flatten().to_numpy().view(np.uint32)
+            row = np.repeat(np.arange(batch.num_rows), batch.column("prefix").value_lengths().to_numpy())
+            level = levels[words % FREQUENCY_SLOTS]
+            use = np.flatnonzero(level)
+            blocks = np.ceil(2.0 ** (level[use] / 4) / TOGETHER).astype(np.int64)
+            own = (mixed(batch.column("signature").to_numpy().view(np.uint64))[row[use]] % blocks.astype(np.uint64)).astype(np.int64)
+            own, other, use = np.repeat(own, blocks), ranges(np.zeros(len(use), np.int64), blocks), np.repeat(use, blocks)
+            pair = np.minimum(own, other) << 32 | np.maximum(own, other)
+            entries = np.zeros(len(use), ENTRY)
+            entries["group"] = mixed(mixed(words[use] + _U(1)) ^ pair.astype(np.uint64))
+            entries["place"] = batch.column("places").flatten().to_numpy()[use]
+            for name, column in (("doc", "doc_id"), ("line", "line"), ("n", "n"), ("asked", "asked"), ("b0", "b0"), ("b1", "b1")):
+                entries[name] = batch.column(column).to_numpy(zero_copy_only=False).astype(ENTRY[name])[row[use]]
+            bucket = (entries["group"] % _U(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            some, first = np.unique(bucket[order], return_index=True)
+            # Bytes of equal weight stand together, as they compress better that way.
+            packed = [np.ascontiguousarray(part.view(np.uint8).reshape(len(part), -1).T).tobytes() for part in np.split(entries[order], first[1:])] if len(some) else []
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(packed, pa.binary())], names=["bucket", "entries"])
+
+    return lines.mapInArrow(run, "bucket bigint, entries binary").repartition("bucket").sortWithinPartitions("bucket")
+
+
+def _unpacked(packed: list[bytes]) -> np.ndarray:
+    parts = (np.frombuffer(p, np.uint8).reshape(ENTRY.itemsize, -1) for p in packed)
+    return np.ascontiguousarray(np.concatenate(list(parts), axis=1).T).view(ENTRY).ravel()
+
+
+def possible_pairs(entries: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Later and earlier entry of all pairs that share a group and whose sizes, places and bitmaps allow the similarity."""
+    size = np.minimum(entries["n"], LONGEST).astype(np.uint64)
+    group = entries["group"] << _U(20)
+    order = np.argsort(group | size)
+    entries, size, group = entries[order], size[order], group[order]
+    first = np.searchsorted(group | size, group | np.ceil(similarity * size - 1e-9).astype(np.uint64))
+    count = np.arange(len(entries)) - first
+    n, doc, line, asked = (np.ascontiguousarray(entries[c]) for c in ("n", "doc", "line", "asked"))
+    b0, b1 = np.ascontiguousarray(entries["b0"]), np.ascontiguousarray(entries["b1"])
+    left = n - entries["place"]
+    total = np.append(0, np.cumsum(count))
+    found, at = [], 0
+    while at < len(entries):
+        to = max(at + 1, int(np.searchsorted(total, total[at] + PAIRS_AT_ONCE, "right")) - 1)
+        a, b = np.repeat(np.arange(at, to), count[at:to]), ranges(first[at:to], count[at:to])
+        both = n[a] + n[b]
+        # The words before the first shared one differ, so what both have from there on bounds the overlap.
+        fit = np.flatnonzero(np.minimum(left[a], left[b]) >= similarity / (1 + similarity) * both - 1e-9)
+        a, b, both = a[fit], b[fit], both[fit]
+        # Each differing bit stands for a word that only one line has.
+        differing = np.bitwise_count(b0[a] ^ b0[b]).astype(np.int64) + np.bitwise_count(b1[a] ^ b1[b])
+        fit = np.flatnonzero(differing <= both - 2 * np.ceil(similarity / (1 + similarity) * both - 1e-9))
+        a, b = a[fit], b[fit]
+        later = (doc[a] > doc[b]) | ((doc[a] == doc[b]) & (line[a] > line[b]))
+        a, b = np.where(later, a, b), np.where(later, b, a)
+        fit = asked[a] & ((doc[a] != doc[b]) | (line[a] != line[b]))
+        found.append(np.stack([a[fit], b[fit]]))
+        at = to
+    a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+    return order[a], order[b]
+
+
+def candidates(lines: DataFrame, levels: np.ndarray, similarity: float, earliest: bool) -> DataFrame:
+    """Earlier lines (other_doc, other_line) that each asked line (doc_id, line) may be similar to.
+
+    With ``earliest`` only the first of them comes from each task, and ``more`` tells whether there were others.
+    """
+    words = float((2.0 ** (levels[levels > 0] / 4)).sum())
+
+    def settle(packed: list[bytes]) -> pa.RecordBatch:
+        entries = _unpacked(packed)
+        a, b = possible_pairs(entries, similarity)
+        doc, line, other_doc, other_line = entries["doc"][a], entries["line"][a], entries["doc"][b], entries["line"][b]
+        order = np.lexsort((other_line, other_doc, line, doc))
+        doc, line, other_doc, other_line = doc[order], line[order], other_doc[order], other_line[order]
+        new = np.append(True, (doc[1:] != doc[:-1]) | (line[1:] != line[:-1]))[: len(doc)]
+        differs = np.append(True, new[1:] | (other_doc[1:] != other_doc[:-1]) | (other_line[1:] != other_line[:-1]))[: len(doc)]
+        more = np.zeros(len(doc), bool)
+        if earliest and len(doc):
+            start = np.flatnonzero(new)
+            more[start] = np.add.reduceat(differs.astype(np.int64), start) > 1
+        keep = new if earliest else differs
+        return pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (doc, line, other_doc, other_line, more)], names=["doc_id", "line", "other_doc", "other_line", "more"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column("bucket").to_pylist(), batch.column("entries").to_pylist(), strict=True))
+        for _, together in groupby(rows, lambda row: row[0]):
+            yield settle([packed for _, packed in together])
+
+    return _dealt(lines, levels, 1 + int(words / BUCKET_WORDS) * 2 + 64).mapInArrow(run, "doc_id bigint, line int, other_doc bigint, other_line int, more boolean")
 
 
 def word_sets(docs: DataFrame, asked: DataFrame) -> DataFrame:
@@ -140,8 +241,7 @@ def word_sets(docs: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Signatures of lines whose pair reaches the similarity on the whole word sets."""
-    pairs = written(pairs.distinct(), "line-pairs")
+    """The lines (doc_id, line, signature) of pairs that reach the similarity on the whole word sets."""
     asked = pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line")).distinct()
     sets = written(word_sets(docs, written(asked, "asked-lines")), "line-sets")
     other = sets.select(F.col("doc_id").alias("other_doc"), F.col("line").alias("other_line"), F.col("own").alias("other_own"), F.col("words").alias("other_words"))
@@ -149,7 +249,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
     enough = both >= similarity * (F.size("words") + F.size("other_words") - both) - 1e-9
     # Short lines of other words can have equal shortened words; their signatures differ.
     enough &= (F.least(F.size("words"), F.size("other_words")) > both) | (F.size("words") != F.size("other_words")) | (F.col("own") == F.col("other_own"))
-    return pairs.join(sets, ["doc_id", "line"]).join(other, ["other_doc", "other_line"]).filter(enough).select("signature").distinct()
+    joined = pairs.join(sets, ["doc_id", "line"]).join(other, ["other_doc", "other_line"])
+    return joined.filter(enough).select("doc_id", "line", F.col("own").alias("signature")).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -161,24 +262,29 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     docs = docs.select("doc_id", "text")
     lines = written(line_rows(docs, rarity(docs), similarity), "lines")
-    detail = F.struct("doc_id", "line", "n", *BITMAPS, "prefix", "places")
-    firsts = written(lines.groupBy("signature").agg(F.min(detail).alias("first")).select("signature", "first.*"), "first-lines")
-
-    entry = F.explode(F.arrays_zip("prefix", "places"))
-    entries = firsts.select("signature", "doc_id", "line", "n", *BITMAPS, entry.alias("e")).select("*", F.col("e.prefix").alias("word"), F.col("e.places").alias("place")).drop("e")
-
-    def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = later.alias("a").join(earlier.alias("b"), (F.col("a.word") == F.col("b.word")) & _possible("a", "b", similarity))
-        return joined.select("a.signature", "a.doc_id", "a.line", F.col("b.doc_id").alias("other_doc"), F.col("b.line").alias("other_line"))
-
-    earliest = entries.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "place", *BITMAPS)).alias("e"), F.count("*").alias("lines")).filter("lines > 1").select("word", "e.*")
-    near = written(_verified(candidates(entries, earliest), docs, similarity), "near-lines")
-    rest = entries.join(near, "signature", "left_anti")
-    near = near.union(_verified(candidates(rest, entries), docs, similarity))
-
-    near = near.withColumn("near", F.lit(True))
-    settled = firsts.select("signature", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line")).join(near, "signature", "left")
-    again = (F.col("doc_id") != F.col("first_doc")) | (F.col("line") != F.col("first_line"))
+    detail = F.struct("doc_id", "line", "n", "b0", "b1", "prefix", "places")
+    firsts = lines.groupBy("signature").agg(F.min(detail).alias("first")).select("signature", "first.*")
+    levels = _levels(lines.select("prefix"), lambda batches: (b.column("prefix").flatten().to_numpy().view(np.uint32) for b in batches))
+
+    found = candidates(firsts.withColumn("asked", F.lit(True)), levels, similarity, earliest=True)
+    other = F.struct("other_doc", "other_line")
+    found = found.groupBy("doc_id", "line").agg(F.min(other).alias("other"), (F.max("more") | (F.min(other) != F.max(other))).alias("more"))
+    found = written(found.select("doc_id", "line", "other.*", "more"), "first-pairs")
+    near = written(_verified(found.drop("more"), docs, similarity), "near-lines")
+
+    rest = written(found.filter("more").join(near, ["doc_id", "line"], "left_anti").select("doc_id", "line", F.lit(True).alias("asked")), "unsettled-lines")
+    if not rest.isEmpty():
+        wanted = lines.join(rest, ["doc_id", "line"], "left_semi").select(F.explode("prefix").alias("word"))
+        slots = wanted.select(F.pmod("word", F.lit(FREQUENCY_SLOTS)).alias("slot")).distinct().toArrow()["slot"].to_numpy()
+        some = np.zeros_like(levels)
+        some[slots] = levels[slots]
+        again = firsts.join(rest, ["doc_id", "line"], "left").withColumn("asked", F.col("asked").isNotNull())
+        pairs = written(candidates(again, some, similarity, earliest=False).drop("more").distinct(), "line-pairs")
+        near = near.union(_verified(pairs, docs, similarity))
+
+    near = near.select("signature", F.lit(True).alias("near")).distinct()
+    settled = lines.groupBy("signature").agg(F.min(F.struct("doc_id", "line")).alias("first")).join(near, "signature", "left")
+    again = F.struct("doc_id", "line") != F.col("first")
     return lines.select("doc_id", "line", "signature").join(settled, "signature").filter(again | F.col("near")).select("doc_id", "line").distinct()
 
 
