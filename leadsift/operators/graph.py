@@ -203,6 +203,48 @@ def frameworks(graphs: DataFrame) -> DataFrame:
     return _per_graph(graphs, "mol_key", describe, {"framework_key": "string", "framework_atoms": "bigint"})
 
 
+def _parts(near: Neighbours, a: int, b: int) -> set[int]:
+    """The atoms that can be reached from ``a`` without the bond to ``b``."""
+    seen, todo = {a}, [a]
+    while todo:
+        at = todo.pop()
+        new = {other for _, other in near[at] if {at, other} != {a, b}} - seen
+        seen |= new
+        todo += new
+    return seen
+
+
+def cores(graphs: DataFrame) -> DataFrame:
+    """mol_key, core_key and core_atoms of what is left of each molecule when one substituent is cut off.
+
+    Single bonds outside rings are cut one at a time; the larger part is a core if it has at least twice
+    as many atoms as the other. Equal keys mean equal cores, cut at the same atom. A molecule in several
+    pieces has no cores.
+    """
+
+    def of(atoms: list[dict], near: Neighbours) -> set[tuple[str, int]]:
+        found = set()
+        for a, b in ((a, b) for a, others in enumerate(near) for order, b in others if order == 1):
+            core = _parts(near, a, b)
+            rest = len(atoms) - len(core)
+            if b in core or len(core) < 2 * rest or len(_parts(near, b, a)) != rest:
+                continue
+            place = {i: k for k, i in enumerate(sorted(core))}
+            labels = [(atoms[i]["element"] or "", bool(atoms[i]["aromatic"]), atoms[i]["formal_charge"] or 0, atoms[i]["h_count"] or 0, i == a) for i in place]
+            form = canonical_form(labels, [[(order, place[at]) for order, at in near[i] if at in place] for i in place])
+            found.add((sha256(form.encode()).hexdigest(), len(core)))
+        return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            graph = zip(*(batch.column(c).to_pylist() for c in ("mol_key", "atoms", "bonds")), strict=True)
+            rows = [(key, *core) for key, atoms, bonds in graph for core in of(atoms, _joined(atoms, bonds))]
+            columns = (pa.array([row[k] for row in rows], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.int32())))
+            yield pa.RecordBatch.from_arrays([*columns], names=["mol_key", "core_key", "core_atoms"])
+
+    return graphs.select("mol_key", "atoms", "bonds").mapInArrow(run, "mol_key bigint, core_key string, core_atoms int")
+
+
 def fingerprints(graphs: DataFrame, n_bits: int = FINGERPRINT_BITS, radius: int = FINGERPRINT_RADIUS) -> DataFrame:
     """mol_key, parsed_ok, bits: sorted distinct on-bits of the circular environments of radius 0..radius."""
     g = graphs.withColumn("_layer0", _atom_invariants())
