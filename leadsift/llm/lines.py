@@ -240,6 +240,25 @@ def word_sets(docs: DataFrame, asked: DataFrame) -> DataFrame:
     return found.join(asked, ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"])
 
 
+def _distinct(lines: DataFrame) -> DataFrame:
+    """The first of all lines with the same words."""
+    detail = F.struct("doc_id", "line", "n", "b0", "b1", "prefix", "places")
+    return lines.groupBy("signature").agg(F.min(detail).alias("first")).select("signature", "first.*")
+
+
+def _with_words(lines: DataFrame, levels: np.ndarray) -> DataFrame:
+    """Lines with a prefix word that has a level."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            row = np.repeat(np.arange(batch.num_rows), prefix.value_lengths().to_numpy())
+            found = levels[prefix.flatten().to_numpy().view(np.uint32) % FREQUENCY_SLOTS] > 0
+            yield batch.filter(pa.array(np.bincount(row[found], minlength=batch.num_rows) > 0))
+
+    return lines.mapInArrow(run, lines.schema)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The lines (doc_id, line, signature) of pairs that reach the similarity on the whole word sets."""
     asked = pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line")).distinct()
@@ -262,11 +281,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     docs = docs.select("doc_id", "text")
     lines = written(line_rows(docs, rarity(docs), similarity), "lines")
-    detail = F.struct("doc_id", "line", "n", "b0", "b1", "prefix", "places")
-    firsts = lines.groupBy("signature").agg(F.min(detail).alias("first")).select("signature", "first.*")
     levels = _levels(lines.select("prefix"), lambda batches: (b.column("prefix").flatten().to_numpy().view(np.uint32) for b in batches))
 
-    found = candidates(firsts.withColumn("asked", F.lit(True)), levels, similarity, earliest=True)
+    found = candidates(_distinct(lines).withColumn("asked", F.lit(True)), levels, similarity, earliest=True)
     other = F.struct("other_doc", "other_line")
     found = found.groupBy("doc_id", "line").agg(F.min(other).alias("other"), (F.max("more") | (F.min(other) != F.max(other))).alias("more"))
     found = written(found.select("doc_id", "line", "other.*", "more"), "first-pairs")
@@ -278,7 +295,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         slots = wanted.select(F.pmod("word", F.lit(FREQUENCY_SLOTS)).alias("slot")).distinct().toArrow()["slot"].to_numpy()
         some = np.zeros_like(levels)
         some[slots] = levels[slots]
-        again = firsts.join(rest, ["doc_id", "line"], "left").withColumn("asked", F.col("asked").isNotNull())
+        again = _distinct(_with_words(lines, some)).join(rest, ["doc_id", "line"], "left").withColumn("asked", F.col("asked").isNotNull())
         pairs = written(candidates(again, some, similarity, earliest=False).drop("more").distinct(), "line-pairs")
         near = near.union(_verified(pairs, docs, similarity))
 
@@ -295,14 +312,14 @@ def without_repeats(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     stays null, and a text that loses every line becomes empty.
     """
     gone = repeated_lines(docs, similarity).groupBy("doc_id").agg(F.collect_list("line").alias("gone"))
-    lines = F.split("text", "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), F.col("gone"))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stay, lambda i: F.get("all_lines", i)), "\n"))
     return (
-        docs.drop("n_lines", "n_removed", "gone")
+        docs.drop("n_lines", "n_removed", "gone", "all_lines")
         .join(gone, "doc_id", "left")
-        .withColumns({"n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.coalesce(F.size("gone"), F.lit(0)), "text": text})
-        .drop("gone")
+        .withColumn("all_lines", F.split("text", "\n"))  # a column of its own, so that a text is split once and not for each line
+        .withColumns({"n_lines": F.coalesce(F.size("all_lines"), F.lit(0)), "n_removed": F.coalesce(F.size("gone"), F.lit(0)), "text": text})
+        .drop("gone", "all_lines")
     )
 
 

@@ -123,6 +123,22 @@ def test_repeated_lines(docs, texts):
     assert left[65].text is None and left[60].text == "" and left[10].text == texts[10] and left[10].score == "other column"
 
 
+def test_repeated_lines_in_blocks(docs, texts, monkeypatch):
+    monkeypatch.setattr(lines, "TOGETHER", 3)
+    monkeypatch.setattr(lines, "PAIRS_AT_ONCE", 5)
+    test_repeated_lines(docs, texts)
+
+
+def test_lines_unlike_their_first_candidate(spark, monkeypatch):
+    # Made-up lines of words from a small set: with bounds that let every pair pass, first candidates mostly fail.
+    monkeypatch.setattr(lines.np, "bitwise_count", lambda bits: np.zeros(len(bits), np.uint8))
+    draw = random.Random(4)
+    texts = {i: " ".join(draw.sample(WORDS[:14], 10)) for i in range(60)}
+    test = [(i, set(t.split())) for i, t in texts.items()]
+    gone = {i for i, s in test if any(k < i and len(s & o) >= 0.8 * len(s | o) for k, o in test)}
+    assert {r.doc_id for r in lines.repeated_lines(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()} == gone
+
+
 def test_near_duplicate_classes(docs, texts):
     found = {r.doc_id: r for r in neardup.near_duplicates(docs).collect()}
     assert [found[i].class_id for i in (60, 61, 62, 64, 65, 66, 67)] == [0, 1, 3, 64, 65, 66, 67]
