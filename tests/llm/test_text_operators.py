@@ -99,6 +99,21 @@ def test_repeated_passages_around_a_common_template(spark, monkeypatch):
     assert 0 < max(sizes) <= 10
 
 
+def test_copied_passages_are_settled_without_their_bytes(spark, monkeypatch):
+    draw = random.Random(9)
+    text = _prose(draw, 200)  # made up for the test
+    compared, sort = [], passages._sorted_groups
+
+    def sorted_groups(found):
+        compared.append(found.count())
+        return sort(found)
+
+    monkeypatch.setattr(passages, "_sorted_groups", sorted_groups)
+    texts = dict.fromkeys(range(6), text)
+    test_repeated_passages(spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(3), texts)
+    assert compared == [0]
+
+
 def test_repeated_passages(docs, texts):
     seen = {}
     found = {r.doc_id: r for r in passages.without_repeats(docs).collect()}
