@@ -91,6 +91,15 @@ def test_nearest_tanimoto_matches_brute_force(spark):
             assert math.isclose(a.max_similarity, _tanimoto(qb, rb[a.nn_rid]))
 
 
+def test_approximate_search_moves_no_pairs(spark, capsys):
+    rnd = random.Random(6)
+    qd = spark.createDataFrame(_random_sets(rnd, 20, 0), "qid long, bits array<int>")
+    rd = spark.createDataFrame(_random_sets(rnd, 20, 1000), "rid long, bits array<int>")
+    approx_nearest_tanimoto(qd, "qid", rd, "rid").explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("q_id" in line and "r_id" in line for line in moved)
+
+
 def test_knn_bits_matches_brute_force(spark):
     rnd = random.Random(4)
     pts = _random_sets(rnd, 30, 0)
