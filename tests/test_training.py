@@ -94,6 +94,18 @@ def test_regression_metrics(spark, sf0001, few_trees):
     assert same(row["mae"], sum(abs(a - b) for a, b in pairs) / len(pairs))
 
 
+def test_grid_search_grows_one_forest_per_fold(spark, sf0001, few_trees, monkeypatch):
+    monkeypatch.setattr(training, "GRID_TREES", (2, 3))
+    monkeypatch.setattr(training, "GRID_DEPTHS", (1, 4))
+    grown, grow = [], training.grow_forest
+    monkeypatch.setattr(training, "grow_forest", lambda rows, growth: grown.append(growth) or grow(rows, growth))
+    rows = training.model_grid_search(spark, sf0001, folds=3).collect()
+    assert {(r["num_trees"], r["max_depth"]) for r in rows} == {(2, 1), (2, 4), (3, 1), (3, 4)}
+    assert [(g.trees, g.depth) for g in grown[:3]] == [(3, 4)] * 3 and len(grown) <= 4
+    best = min(rows, key=lambda r: (-r["mean_accuracy"], r["num_trees"], r["max_depth"]))
+    assert [r for r in rows if r["best"]] == [best] and all(0 <= r["mean_accuracy"] <= 1 for r in rows)
+
+
 def test_external_evaluation(spark, sf0001, few_trees):
     row = training.external_evaluation(spark, sf0001).first()
     saved = [{"label": r["is_active"], "prob_active": r["prob_active"], "pred": int(r["pred_class"] == "active")} for r in written_table(spark, "external_predictions-*").collect()]
