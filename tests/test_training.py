@@ -6,9 +6,11 @@ import math
 import os
 import subprocess
 import sys
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadsift.operators.saved import load_model
 from leadsift.plans import comparison, dossier, files, registration, training
@@ -196,3 +198,13 @@ def test_tied_hits_follow_exact_scores(spark):
     assert [r["ligand"] for r in hits] == [r["ligand"] for r in exact]
     tied = [r["consensus_score"] for r in hits if r["ligand"] in "ab"]
     assert tied[0] == tied[1] == 2.4
+
+
+def test_synthetic_rows_are_dealt_to_all_tasks(spark):
+    """Few rows of the smaller class make many synthetic ones; no task gets most of them."""
+    made_up = [(i, "inactive" if i < 4 else "active", [i % 50, 60 + i % 7]) for i in range(404)]
+    rows = training.smote_rows(spark.createDataFrame(made_up, "activity_id bigint, class string, bits array<int>"))
+    got = rows.where("synthetic").select(F.spark_partition_id().alias("part"), "features").collect()
+    parts = Counter(r["part"] for r in got)
+    assert len(got) == 396 and max(parts.values()) < len(got) / 4
+    assert all(len(r["features"]) == 2048 and abs(sum(r["features"]) - 2) < 1e-9 for r in got)
