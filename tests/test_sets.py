@@ -56,3 +56,12 @@ def test_unlike_sets_are_skipped(monkeypatch):
     to_pivots = 1 - sets.compared(queries, pivots, "tanimoto")
     sets.offer(best, queries, pack(high), to_pivots, pivots, "tanimoto", False)
     assert sum(compared) < 50 * 200 / 2
+
+
+def test_small_tables_are_searched_by_all_tasks(spark):
+    held = made_up_sets(300)
+    refs = spark.createDataFrame([(i, sorted(s)) for i, s in held.items()], "id bigint, members array<bigint>")
+    pivots = sets.Sets(np.arange(1), np.array(sorted(held[0])), np.array([0, len(held[0])]))
+    entries = sets.dealt(refs, pivots, "tanimoto")
+    assert entries.selectExpr("input_file_name() AS f").distinct().count() >= spark.sparkContext.defaultParallelism
+    assert entries.count() == len(held)
