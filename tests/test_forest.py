@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from leadsift.operators import forest
@@ -69,3 +70,16 @@ def test_smaller_forest_is_part_of_a_larger_one(spark):
     both = rows.select(large.answers("members", ((2, 3), (0, None))).alias("a"), small.answers("members").alias("b"), "label").collect()
     assert all(abs(r["a"][0] - r["b"][0]) < 1e-9 for r in both)
     assert sum((r["a"][1] > 0.5) == r["label"] for r in both) > 0.8 * len(both)
+
+
+def test_a_large_branch_grows_in_pieces_into_the_same_tree(monkeypatch):
+    """Nodes too large for a table of features are split one by one, with the same cuts."""
+    rng = np.random.default_rng(3)
+    held = [np.flatnonzero(rng.random(40) < 0.3) for _ in range(900)]
+    members = np.concatenate([h * 7 + rng.integers(0, 7, len(h)) for h in held]).astype(np.int16)
+    rows = forest.Sets(np.arange(900), members, np.append(0, np.cumsum([len(h) for h in held])))
+    label = np.array([float(3 in h or 5 in h and 8 in h) for h in held])
+    growth = forest.Growth(trees=1, depth=8, tried=10, width=40, steps=7)
+    whole = forest.small_branch(rows, np.ones(900), label, 0, 1, growth).sort_by("node")
+    monkeypatch.setattr(forest, "TABLE_ROWS", 100)
+    assert whole.num_rows > 20 and forest.branch(rows, np.ones(900), label, 0, 1, growth).sort_by("node").equals(whole)
