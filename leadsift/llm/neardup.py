@@ -2,8 +2,8 @@
 
 A document is its set of five-word shingles. In each run every document follows the few of its
 shingles whose hash, given the path so far, is small enough; similar documents share most shingles
-and so likely a path. Documents with the same path form a bucket. Large buckets are split again by
-further shared shingles, small ones are compared by brute force on the whole sets. Independent runs
+and so likely a path. Documents with the same path form a bucket. Buckets too large for one task are split
+again by further shared shingles, others are compared by brute force on the whole sets. Independent runs
 repeat this until a pair at the threshold is found with the wanted probability.
 
 Documents with equal sets count as one. A bucket that stays large after all splits holds a large
@@ -34,9 +34,14 @@ RECALL = 0.999
 #: Shingles that a document follows on average, in a run and when a bucket is split.
 FOLLOWED = 1.0
 SPLIT_FOLLOWED = 4.0
-SMALL_BUCKET = 64
 SPLITS = 2
+#: Documents that a task compares with one another. Only larger buckets are split: each split puts a
+#: document in several buckets, which for a group of near copies stay as large as before.
 BLOCK = 4096
+#: Up to so many documents, all parts of their sketches are compared at once.
+SMALL_BUCKET = 64
+#: Rows of a bucket's matrix filled at a time.
+ROWS_AT_ONCE = 256
 #: Smallest shingle in each part of the hash range, and the share of parts that must agree to compare
 #: whole sets; documents at the threshold miss it by more than four standard deviations.
 SKETCH_PARTS = 64
@@ -94,20 +99,24 @@ def plausible(bucket: pa.Table) -> np.ndarray:
     """Which documents of a bucket have another whose sketch agrees."""
     found = np.frombuffer(b"".join(bucket["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH_PARTS)
     found, copies = np.unique(found, axis=0, return_inverse=True) if len(found) > SMALL_BUCKET else (found, np.arange(len(found)))
-    rows = len(found)
-    same, some = np.zeros((rows, rows), np.uint8), np.zeros((rows, rows), np.uint8)
-    for part in found.T if rows > SMALL_BUCKET else ():
-        filled = part > 0
-        same += (part[:, None] == part) & filled
-        some += filled[:, None] | filled
-    if rows <= SMALL_BUCKET:
-        filled = found > 0
-        same = ((found[:, None] == found) & filled).sum(2)
-        some = (filled[:, None] | filled).sum(2)
-    near = same >= SKETCH_SHARE * some
-    np.fill_diagonal(near, False)
+    rows, parts = len(found), np.ascontiguousarray(found.T)
+    empty = (found == 0).astype(np.float32)
+    near = np.zeros(rows, bool)
+    for at in range(0, rows, ROWS_AT_ONCE):
+        own = slice(at, at + ROWS_AT_ONCE)
+        if rows <= SMALL_BUCKET:
+            same = (found[:, None] == found).sum(2)
+        else:
+            same = np.zeros((len(found[own]), rows), np.uint8)
+            for part in parts:
+                same += part[own, None] == part
+        # Parts that both lack are equal, but say nothing.
+        lacking = empty[own] @ empty.T
+        alike = same - lacking >= SKETCH_SHARE * (SKETCH_PARTS - lacking)
+        np.fill_diagonal(alike[:, at:], False)
+        near[own] = alike.any(1)
     copies = copies.ravel()
-    return (near.any(1) | (np.bincount(copies, minlength=rows) > 1))[copies]
+    return (near | (np.bincount(copies, minlength=rows) > 1))[copies]
 
 
 def likely_members(bucket: pa.Table) -> pa.Table:
@@ -195,11 +204,13 @@ def compare(bucket: pa.Table, similarity: float) -> pa.Table:
     shingles, offsets = lists(bucket["shingles"].combine_chunks())
     n = np.diff(offsets)
     both = overlaps(shingles, offsets)
-    linked = both >= similarity * (n[:, None] + n - both) - 1e-6
+    signature, linked = bucket["signature"].to_numpy(), np.zeros(both.shape, bool)
+    for at in range(0, len(n), ROWS_AT_ONCE):
+        strip = slice(at, at + ROWS_AT_ONCE)
+        linked[strip] = both[strip] >= similarity * (n[strip, None] + n - both[strip]) - 1e-6
+        # Short texts of other words can have equal shortened shingles; their signatures differ.
+        linked[strip] &= (both[strip] < np.maximum(n[strip, None], n)) | (signature[strip, None] == signature)
     np.fill_diagonal(linked, False)
-    # Short texts of other words can have equal shortened shingles; their signatures differ.
-    own_set = bucket["signature"].to_numpy()
-    linked &= (both < np.maximum(n[:, None], n)) | (own_set[:, None] == own_set)
     block = bucket["block"].to_numpy()
     if bucket["i"][0].as_py() != bucket["j"][0].as_py():
         linked &= block[:, None] != block
@@ -260,10 +271,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     for split in range(SPLITS + 1):
         sizes = level.groupBy("path").agg(F.count("*").alias("size")).filter("size > 1")
         level = written(level.join(sizes, "path"), "buckets")
-        done = level if split == SPLITS else level.filter(F.col("size") <= SMALL_BUCKET)
+        done = level if split == SPLITS else level.filter(F.col("size") <= BLOCK)
         small = done if small is None else small.unionByName(done)
         if split < SPLITS:
-            large = level.filter(F.col("size") > SMALL_BUCKET).select("doc_id", "path")
+            large = level.filter(F.col("size") > BLOCK).select("doc_id", "path")
+            if large.isEmpty():
+                break
             level = written(_paths(large.join(sets, "doc_id").select("doc_id", "path", "shingles"), SPLIT_FOLLOWED, None).distinct(), "paths")
 
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
@@ -275,7 +288,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     # Small groups meet in most runs: of buckets with the same documents, one is compared.
     once = kept.groupBy("same").agg(F.min(F.struct("path", "i", "j")).alias("bucket")).select("bucket.*")
     members = written(kept.drop("same").join(once, ["path", "i", "j"], "left_semi").select("doc_id", "path", "block", "i", "j"), "bucket-members")
-    paths = members.groupBy("doc_id").agg(F.collect_set("path").alias("paths"))
+    # Once written, its size is known: where it is small, the far larger sets are not moved for the join.
+    paths = written(members.groupBy("doc_id").agg(F.collect_set("path").alias("paths")), "bucket-paths")
     held = sets.select("doc_id", "signature", "shingles").join(paths, "doc_id").dropDuplicates(["doc_id"])
     found = _by_bucket(members.join(held, "doc_id"), lambda bucket: compare(bucket, similarity), "doc_id bigint, links bigint, least bigint")
     found = written(found, "links")

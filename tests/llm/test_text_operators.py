@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadsift.llm import bilinear, bytenet, components, decontaminate, fertility, html, lines, neardup, packing, passages, preferences
+from leadsift.session import written
 
 WORDS = [a + b for a in "ka to mi re su lo ne vi".split() for b in "n ra sti lle mo pa ghe du".split()]
 
@@ -160,6 +161,22 @@ def test_near_duplicate_classes(docs, texts):
     assert found[0].n_copies == 2 and found[62].n_links == found[3].n_links == 1 and found[10].n_links == 0
 
 
+def test_near_copies_enter_few_buckets(spark, monkeypatch):
+    """All links of a large group of near copies are found, and its documents are dealt out a few times each."""
+    # Made-up texts: the same 100 words with one of them changed.
+    texts = [(i, " ".join(f"w{k}" if k != i % 100 else f"own{i}" for k in range(100))) for i in range(150)]
+    dealt = {}
+
+    def counted(df, name):
+        dealt[name] = written(df, name)
+        return dealt[name]
+
+    monkeypatch.setattr(neardup, "written", counted)
+    found = neardup.near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {(r.class_id, r.n_copies, r.n_links) for r in found} == {(0, 1, 149)}
+    assert dealt["likely-members"].count() < 40 * len(texts)
+
+
 def test_chain_of_near_duplicates_in_one_bucket():
     # Made-up sets: only neighbours in the chain 1-3-4-2 are alike.
     sets = {doc: list(range(2 * k, 2 * k + 20)) for k, doc in enumerate((1, 3, 4, 2))}
